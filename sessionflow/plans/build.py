@@ -1,0 +1,32 @@
+"""Lazy building blocks shared by the jobs and reports.
+
+Each function takes a DataFrame of raw or clean events and returns a lazy
+DataFrame; nothing here runs an action.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from sessionflow.config import DEFAULT_GAP_SECONDS
+from sessionflow.operators.cleaning import clean_events
+from sessionflow.operators.metrics import daily_metrics
+from sessionflow.operators.sessions import session_rollup, sessionize
+
+
+def silver(raw: DataFrame) -> DataFrame:
+    return clean_events(raw)
+
+
+def sessionized(clean: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    cols = ["event_id", "user_id", "event_type", "page_url", "event_ts"]
+    return sessionize(clean.select(*cols), gap_seconds)
+
+
+def sessions(clean: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS, **kw) -> DataFrame:
+    return session_rollup(sessionized(clean, gap_seconds), **kw)
+
+
+def daily(clean: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    staged = sessions(clean, gap_seconds, with_stages=True)
+    return daily_metrics(clean.select("dt", "user_id"), staged)
