@@ -361,3 +361,117 @@ def recompute_end_to_end(spark: SparkSession, root: str) -> DataFrame:
     silver, gold, wh = fresh_dir(spark, "silver"), fresh_dir(spark, "gold"), fresh_dir(spark, "warehouse")
     res = recompute(spark, _raw(spark, root), silver, gold, CatalogTarget(location=wh), fatal=())
     return res.report
+
+
+# Approximate and sampled ---------------------------------------------------------
+
+
+def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    from sessionflow.operators import sketches
+
+    return sketches.approx_daily_active_users(_clean(spark, root))
+
+
+def approx_weekly_active_users(spark: SparkSession, root: str) -> DataFrame:
+    from sessionflow.operators import sketches
+
+    return sketches.approx_weekly_active_users(_clean(spark, root))
+
+
+def approx_session_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from sessionflow.operators import sketches
+
+    return sketches.approx_session_duration_quantiles(_sessions(_sessionized(_clean(spark, root))))
+
+
+def approx_top_pages(spark: SparkSession, root: str) -> DataFrame:
+    from sessionflow.operators import sketches
+
+    return sketches.approx_top_pages(_clean(spark, root))
+
+
+def sampled_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
+    from sessionflow.operators import sketches
+
+    return sketches.sampled_daily_metrics(_clean(spark, root), lambda ev: _sessions(_sessionized(ev)))
+
+
+def dau_anomaly_days(spark: SparkSession, root: str) -> DataFrame:
+    from sessionflow.operators import sketches
+
+    return sketches.dau_anomaly_days(metrics.daily_active_users(_clean(spark, root)))
+
+
+# Partition maintenance -----------------------------------------------------------
+
+
+DEFAULT_REWRITE_DATES = tuple(f"2025-03-{d:02d}" for d in range(24, 31))
+
+
+def overwrite_partitions(spark: SparkSession, root: str, dates: tuple[str, ...] = DEFAULT_REWRITE_DATES) -> DataFrame:
+    """Store the warehouse sessions by dt, then rewrite only the dates of
+    ``dates`` that the new sessions hold (twice, as a rerun would)."""
+    pin_utc(spark)
+    path = fresh_dir(spark, "sessions")
+    zones.write_partitioned(tables.read_wh_sessions(spark, root), path, ["dt"])
+    new = _sessions(_sessionized(_clean(spark, root))).select(*schemas.SESSION_COLUMNS)
+    new = new.where(F.col("dt").isin([F.to_date(F.lit(d)) for d in dates]))
+    zones.write_partitioned(new, path, ["dt"], dynamic=True)
+    zones.write_partitioned(new, path, ["dt"], dynamic=True)
+    return zones.read_sessions(spark, path)
+
+
+def incremental_session_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Store the warehouse sessions by dt, merge freshly derived sessions
+    into the changed partitions only, and read the table back."""
+    from sessionflow.operators.maintenance import upsert_sessions
+
+    pin_utc(spark)
+    path = fresh_dir(spark, "sessions")
+    zones.write_partitioned(tables.read_wh_sessions(spark, root), path, ["dt"])
+    batch = _sessions(_sessionized(_clean(spark, root))).select(*schemas.SESSION_COLUMNS)
+    for _ in range(2):
+        target = zones.read_sessions(spark, path)
+        merged, _changed = upsert_sessions(target, batch)
+        staged = fresh_dir(spark, "merge")
+        merged.write.parquet(staged)
+        zones.write_partitioned(zones.read_sessions(spark, staged), path, ["dt"], dynamic=True)
+    return zones.read_sessions(spark, path)
+
+
+def incremental_daily_recompute(spark: SparkSession, root: str, landing_day: str | None = None) -> DataFrame:
+    """Recompute sessions and daily metrics for raw rows landed up to
+    ``landing_day`` (default: the latest), replacing only the dt partitions
+    that change; returns the new and changed daily rows."""
+    from sessionflow.operators.maintenance import changed_daily_rows
+
+    raw = _raw(spark, root)
+    day = F.lit(landing_day) if landing_day else raw.select(F.max("landing_dt")).scalar()
+
+    def gold(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        clean = clean_events(rows)
+        staged = _sessions(_sessionized(clean), with_stages=True)
+        return staged.select(*schemas.SESSION_COLUMNS), metrics.daily_metrics(clean, staged)
+
+    sessions_path, daily_path = fresh_dir(spark, "sessions"), fresh_dir(spark, "daily")
+    before_s, before_d = gold(raw.where(F.col("landing_dt") < day))
+    zones.write_partitioned(before_s, sessions_path, ["dt"])
+    zones.write_partitioned(before_d, daily_path, ["dt"])
+    after_s, after_d = gold(raw.where(F.col("landing_dt") <= day))
+    stored_d = zones.read_daily(spark, daily_path)
+    changes_path = fresh_dir(spark, "changes")
+    changed_daily_rows(stored_d, after_d).write.parquet(changes_path)
+    changes = spark.read.parquet(changes_path)
+    stored_s = zones.read_sessions(spark, sessions_path)
+    s_cols = schemas.SESSION_COLUMNS
+    session_changes = after_s.join(stored_s, s_cols, "left_anti").select("dt").unionByName(
+        stored_s.join(after_s, s_cols, "left_anti").select("dt")
+    )
+    dates = changes.select("dt").unionByName(session_changes).distinct()
+    s_new_path = fresh_dir(spark, "sessions-new")
+    after_s.join(dates, "dt", "left_semi").write.parquet(s_new_path)
+    zones.write_partitioned(zones.read_sessions(spark, s_new_path), sessions_path, ["dt"], dynamic=True)
+    zones.write_partitioned(
+        changes.select(*schemas.DAILY_COLUMNS), daily_path, ["dt"], dynamic=True
+    )
+    return changes
