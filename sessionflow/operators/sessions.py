@@ -164,6 +164,7 @@ def session_rollup(sessionized: DataFrame, with_stages: bool = False, with_ends:
         aggs += [
             F.min_by(path_or_none("page_url"), order).alias("entry_path"),
             F.max_by(path_or_none("page_url"), order).alias("exit_path"),
+            F.max_by(F.col("event_type"), order).alias("exit_type"),
         ]
     s = sessionized.groupBy("user_id", "derived_session_key").agg(*aggs)
     s = s.withColumns(

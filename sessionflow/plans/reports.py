@@ -475,3 +475,38 @@ def incremental_daily_recompute(spark: SparkSession, root: str, landing_day: str
         changes.select(*schemas.DAILY_COLUMNS), daily_path, ["dt"], dynamic=True
     )
     return changes
+
+
+# Graphs and models ---------------------------------------------------------------
+
+
+def page_rank(spark: SparkSession, root: str) -> DataFrame:
+    from sessionflow.operators import graphs
+
+    return graphs.page_rank(spark, page_transitions(spark, root))
+
+
+def user_identity_stitching(spark: SparkSession, root: str) -> DataFrame:
+    from sessionflow.operators import graphs
+
+    return graphs.connected_user_identities(spark, _clean(spark, root))
+
+
+def purchase_absorption_probability(spark: SparkSession, root: str) -> DataFrame:
+    from sessionflow.operators import graphs
+
+    sz = _sessionized(_clean(spark, root), carry=("page_url", "event_type"))
+    return graphs.purchase_absorption(spark, sz, _sessions(sz, with_ends=True))
+
+
+def session_conversion_model(spark: SparkSession, root: str) -> DataFrame:
+    from sessionflow.operators import models
+
+    sz = _sessionized(_clean(spark, root))
+    return models.session_conversion_model(sz, _sessions(sz))
+
+
+def user_purchase_propensity(spark: SparkSession, root: str) -> DataFrame:
+    from sessionflow.operators import models
+
+    return models.user_purchase_propensity(_clean(spark, root))
