@@ -203,3 +203,21 @@ sp AS (SELECT s.dt, count(DISTINCT p.session_id) AS split_client_ids FROM pairs
 SELECT c.dt, sessions, sessions_no_client_id, sessions_one_client_id, sessions_many_client_ids,
   coalesce(split_client_ids, 0) AS split_client_ids FROM c LEFT JOIN sp USING (dt)""",
 )
+
+
+ORDERED_FUNNEL_SQL = with_ctes(
+    SESSIONS_CTE,
+    """, e AS (SELECT derived_session_key, event_type,
+    row_number() OVER (PARTITION BY derived_session_key ORDER BY event_ts, event_id) AS pos FROM sz),
+t1 AS (SELECT derived_session_key, min(pos) AS p FROM e WHERE event_type = 'page_view' GROUP BY 1),
+t2 AS (SELECT e.derived_session_key, min(e.pos) AS p FROM e JOIN t1 USING (derived_session_key)
+  WHERE e.event_type = 'click' AND e.pos > t1.p GROUP BY 1),
+t3 AS (SELECT e.derived_session_key, min(e.pos) AS p FROM e JOIN t2 USING (derived_session_key)
+  WHERE e.event_type = 'add_to_cart' AND e.pos > t2.p GROUP BY 1),
+t4 AS (SELECT e.derived_session_key, min(e.pos) AS p FROM e JOIN t3 USING (derived_session_key)
+  WHERE e.event_type = 'purchase' AND e.pos > t3.p GROUP BY 1)
+SELECT s.dt, count(*) AS sessions, count(t1.p) AS reached_view, count(t2.p) AS reached_click,
+  count(t3.p) AS reached_cart, count(t4.p) AS reached_purchase
+FROM sessions s LEFT JOIN t1 USING (derived_session_key) LEFT JOIN t2 USING (derived_session_key)
+  LEFT JOIN t3 USING (derived_session_key) LEFT JOIN t4 USING (derived_session_key) GROUP BY s.dt""",
+)

@@ -12,10 +12,10 @@ import datetime as _dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessionflow.config import work_root
 from sessionflow.functions.urls import url_path
 
 PREFIX_EVENTS = 3
@@ -84,16 +84,33 @@ def _logistic(features: list[str], label: str) -> Pipeline:
     )
 
 
+def probability(model, features: list[str]) -> F.Column:
+    """The fitted pipeline's purchase probability as a SQL expression.
+
+    Scoring with the coefficients keeps the work in generated JVM code and
+    ships no model object to the tasks."""
+    scaler, lr = model.stages[1], model.stages[2]
+    z = F.lit(float(lr.intercept))
+    for name, std, w in zip(features, scaler.std.toArray(), lr.coefficients.toArray()):
+        if std > 0 and w != 0:
+            z = z + F.col(name).cast("double") * F.lit(float(w / std))
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+
+
 def session_conversion_model(
     sessionized: DataFrame, sessions: DataFrame, first_scored_day: str = "2025-03-24"
 ) -> DataFrame:
     """Train on sessions starting before ``first_scored_day``; score the rest.
     Returns derived_session_key and p_convert."""
+    work_root(sessions.sparkSession)
     data = session_prefix_features(sessionized, sessions).withColumn("label", F.col("converted").cast("double"))
+    # Training passes over the features many times: materialize them once
+    # in the shared checkpoint folder, which also cuts their long lineage.
+    data = data.checkpoint(eager=True)
     day = F.to_date(F.lit(first_scored_day))
     model = _logistic(SESSION_FEATURES, "label").fit(data.where(F.col("dt") < day))
-    scored = model.transform(data.where(F.col("dt") >= day))
-    return scored.select("derived_session_key", vector_to_array("probability")[1].alias("p_convert"))
+    scored = data.where(F.col("dt") >= day)
+    return scored.select("derived_session_key", probability(model, SESSION_FEATURES).alias("p_convert"))
 
 
 USER_FEATURES = [
@@ -143,6 +160,7 @@ def user_purchase_propensity(clean: DataFrame, cutoff: str | _dt.date | None = N
     earlier, labelled by what happened in the following horizon.  The
     default cutoff is ``horizon`` days before the last event date, so its
     outcome is observable."""
+    work_root(clean.sparkSession)
     cut = (
         F.to_date(F.lit(str(cutoff)))
         if cutoff is not None
@@ -150,11 +168,11 @@ def user_purchase_propensity(clean: DataFrame, cutoff: str | _dt.date | None = N
     )
     train_cut = F.date_sub(cut, horizon)
     train = user_features(clean, train_cut).join(purchased_within(clean, train_cut, horizon), "user_id", "left")
-    train = train.fillna({"label": 0.0})
+    train = train.fillna({"label": 0.0}).checkpoint(eager=True)
     model = _logistic(USER_FEATURES, "label").fit(train)
-    scored = model.transform(user_features(clean, cut))
+    scored = user_features(clean, cut)
     return scored.select(
         "user_id",
         cut.alias("cutoff_date"),
-        vector_to_array("probability")[1].alias("p_purchase_7d"),
+        probability(model, USER_FEATURES).alias("p_purchase_7d"),
     )

@@ -236,3 +236,19 @@ SELECT * FROM j WHERE stored_sessions IS DISTINCT FROM derived_sessions
 
 def stored_sessions_columns(df: DataFrame) -> DataFrame:
     return df.select(*schemas.SESSION_COLUMNS)
+
+
+CHECK_SESSION_CONSISTENCY_SQL = """
+WITH s AS (
+  SELECT *, lag(session_end) OVER (PARTITION BY user_id ORDER BY session_start, derived_session_key) AS prev_end
+  FROM wh_sessions),
+r AS (SELECT derived_session_key, dt, list_filter([
+    CASE WHEN num_events < 1 OR pages_viewed < 0 OR pages_viewed > num_events OR converted NOT IN (0, 1) THEN 'bad_counts' END,
+    CASE WHEN session_end < session_start OR duration_seconds <> date_diff('second', session_start, session_end) THEN 'bad_duration' END,
+    CASE WHEN dt <> CAST(session_start AS DATE) THEN 'bad_date' END,
+    CASE WHEN NOT regexp_full_match(derived_session_key, '(.*)_([1-9][0-9]*)')
+      OR regexp_extract(derived_session_key, '^(.*)_([1-9][0-9]*)$', 1) <> user_id THEN 'bad_key' END,
+    CASE WHEN prev_end IS NOT NULL AND date_diff('second', prev_end, session_start) <= 1800 THEN 'gap' END
+  ], lambda x: x IS NOT NULL) AS failed_rules FROM s)
+SELECT derived_session_key, dt, failed_rules FROM r WHERE len(failed_rules) > 0
+"""

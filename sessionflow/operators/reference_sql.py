@@ -39,10 +39,10 @@ clean AS (
 """
 
 # Clean events with their session columns, 30-minute gap.
-SESSIONIZED_CTE = CLEAN_CTE + r""",
+_SESSIONIZED_BODY = r"""
 gaps AS (
   SELECT *, lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts, event_id) AS prev_event_ts
-  FROM clean
+  FROM {src}
 ),
 flagged AS (
   SELECT *,
@@ -60,9 +60,10 @@ sz AS (
     FROM flagged)
 )
 """
+SESSIONIZED_CTE = CLEAN_CTE + "," + _SESSIONIZED_BODY.replace("{src}", "clean")
 
 # One row per derived session, with funnel-stage flags.
-SESSIONS_CTE = SESSIONIZED_CTE + r""",
+_SESSIONS_BODY = r"""
 sessions AS (
   SELECT derived_session_key, user_id,
     min(event_ts) AS session_start, max(event_ts) AS session_end,
@@ -77,9 +78,10 @@ sessions AS (
   FROM sz GROUP BY derived_session_key, user_id
 )
 """
+SESSIONS_CTE = SESSIONIZED_CTE + "," + _SESSIONS_BODY
 
-DAILY_CTE = SESSIONS_CTE + r""",
-dau AS (SELECT dt, count(DISTINCT user_id) AS daily_active_users FROM clean GROUP BY dt),
+_DAILY_BODY = r"""
+dau AS (SELECT dt, count(DISTINCT user_id) AS daily_active_users FROM {src} GROUP BY dt),
 sday AS (
   SELECT dt, count(*) AS total_sessions,
     avg(duration_seconds) AS avg_session_duration_seconds,
@@ -100,6 +102,15 @@ daily AS (
   FROM dau FULL OUTER JOIN sday ON dau.dt = sday.dt
 )
 """
+DAILY_CTE = SESSIONS_CTE + "," + _DAILY_BODY.replace("{src}", "clean")
+
+
+def daily_ctes_over(src: str) -> str:
+    """The sessionize, sessions and daily chain over the relation ``src``
+    (clean-event columns), to append after CTEs defining it."""
+    return ",".join(
+        [_SESSIONIZED_BODY.replace("{src}", src), _SESSIONS_BODY, _DAILY_BODY.replace("{src}", src)]
+    )
 
 SESSION_SELECT = (
     "derived_session_key, user_id, session_start, session_end, num_events, pages_viewed, "
@@ -133,3 +144,75 @@ def bigint_counts(sql: str) -> str:
 def with_ctes(ctes: str, select: str) -> str:
     """A full query: ``WITH <ctes> <select>``."""
     return bigint_counts("WITH " + ctes.strip() + "\n" + select.strip() + "\n")
+
+
+RAW_SELECT = 'event_id, user_id, session_id, event_type, page_url, "timestamp", landing_dt, landing_hour, landing_file'
+CLEAN_SELECT = 'event_id, user_id, session_id, event_type, page_url, "timestamp", event_ts, dt, hour'
+
+FILTER_REQUIRED_SQL = (
+    f"SELECT {RAW_SELECT} FROM raw_events "
+    'WHERE event_id IS NOT NULL AND user_id IS NOT NULL AND "timestamp" IS NOT NULL'
+)
+FILTER_EVENT_TYPES_SQL = (
+    f"SELECT {RAW_SELECT} FROM raw_events WHERE event_type IN ('page_view', 'click', 'add_to_cart', 'purchase')"
+)
+PARSE_EVENT_TIME_SQL = with_ctes(PARSED_CTE, f"SELECT {RAW_SELECT}, event_ts FROM parsed")
+CLEAN_EVENTS_SQL = with_ctes(CLEAN_CTE, f"SELECT {CLEAN_SELECT} FROM clean")
+SESSIONIZED_EVENTS_SQL = with_ctes(
+    SESSIONIZED_CTE,
+    f"SELECT {CLEAN_SELECT}, prev_event_ts, minutes_since_prev, is_new_session, session_num, "
+    "derived_session_key FROM sz",
+)
+SESSIONS_SQL = with_ctes(SESSIONS_CTE, f"SELECT {SESSION_SELECT} FROM sessions")
+SESSION_STAGES_SQL = with_ctes(SESSIONIZED_CTE, "SELECT DISTINCT derived_session_key, event_type FROM sz")
+JOIN_SESSION_STAGES_SQL = with_ctes(
+    SESSIONS_CTE,
+    ", st AS (SELECT DISTINCT derived_session_key, event_type FROM sz) "
+    "SELECT s.derived_session_key, s.user_id, s.dt, st.event_type FROM sessions s LEFT JOIN st USING (derived_session_key)",
+)
+DAILY_FUNNEL_SQL = with_ctes(
+    DAILY_CTE,
+    "SELECT dt, sessions_with_page_view, sessions_with_click, sessions_with_add_to_cart, sessions_with_purchase FROM sday",
+)
+DAILY_SESSION_STATS_SQL = with_ctes(
+    DAILY_CTE,
+    "SELECT dt, total_sessions, avg_session_duration_seconds, avg_pages_per_session, converting_sessions FROM sday",
+)
+DAILY_METRICS_SQL = with_ctes(DAILY_CTE, f"SELECT {DAILY_SELECT} FROM daily")
+DAILY_ACTIVE_USERS_SQL = with_ctes(DAILY_CTE, "SELECT dt, daily_active_users FROM dau")
+DAILY_PREVIEW_SQL = with_ctes(DAILY_CTE, f"SELECT {DAILY_SELECT} FROM daily ORDER BY dt LIMIT 20")
+ROW_AUDIT_SQL = with_ctes(
+    SESSIONIZED_CTE,
+    """SELECT count(*) AS rows_read,
+  count_if(reason = 'missing_field') AS rows_missing_field,
+  count_if(reason = 'bad_event_type') AS rows_bad_type,
+  count_if(reason = 'bad_timestamp') AS rows_bad_time,
+  count_if(reason IS NULL) - (SELECT count(*) FROM clean) AS rows_duplicate,
+  (SELECT count(*) FROM clean) AS rows_kept,
+  (SELECT count(DISTINCT user_id) FROM clean) AS users,
+  (SELECT CAST(coalesce(sum(is_new_session), 0) AS BIGINT) FROM sz) AS sessions
+FROM tagged""",
+)
+
+LAND_EVENTS_JSON_SQL = (
+    'SELECT event_id, user_id, session_id, event_type, page_url, "timestamp", landing_dt, landing_hour '
+    "FROM raw_events"
+)
+WAREHOUSE_LOAD_SQL = with_ctes(
+    DAILY_CTE,
+    "SELECT 'fact_sessions' AS table_name, (SELECT count(*) FROM sessions) AS rows_loaded "
+    "UNION ALL SELECT 'fact_daily_metrics', (SELECT count(*) FROM daily)",
+)
+RECOMPUTE_END_TO_END_SQL = with_ctes(
+    DAILY_CTE,
+    """, r AS (
+SELECT 'unique_session_key' AS check_name,
+  (SELECT count(*) FROM (SELECT derived_session_key FROM sessions GROUP BY 1 HAVING count(*) > 1)) AS violations
+UNION ALL
+SELECT 'funnel_monotonic', count_if(coalesce(sessions_with_page_view < sessions_with_click, false)
+   OR coalesce(sessions_with_click < sessions_with_add_to_cart, false)
+   OR coalesce(sessions_with_add_to_cart < sessions_with_purchase, false)) FROM daily
+UNION ALL
+SELECT 'positive_dau', count_if(daily_active_users IS NULL OR daily_active_users <= 0) FROM daily)
+SELECT check_name, CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM r""",
+)
