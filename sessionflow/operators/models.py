@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sessionflow.config import work_root
 from sessionflow.functions.urls import url_path
+from sessionflow.operators.util import bucketed_running_sums
 
 PREFIX_EVENTS = 3
 
@@ -33,6 +34,8 @@ def session_prefix_features(sessionized: DataFrame, sessions: DataFrame) -> Data
     )
     prefix = first.join(cut, "derived_session_key").where(F.col("fp").isNull() | (F.col("pos") < F.col("fp")))
     path = url_path("page_url")
+    first_is = lambda t: F.max(F.when(F.col("pos") == 1, F.col("event_type") == t)).cast("int")
+    entry_is = lambda cond: F.max(F.when(F.col("pos") == 1, cond)).cast("int")
     feats = prefix.groupBy("derived_session_key").agg(
         F.count(F.lit(1)).alias("n_prefix"),
         F.count_if(F.col("event_type") == "page_view").alias("n_view"),
@@ -42,23 +45,65 @@ def session_prefix_features(sessionized: DataFrame, sessions: DataFrame) -> Data
         F.count_if(path.isin("/cart", "/checkout")).alias("n_checkout_pages"),
         F.count_if(path.startswith("/search")).alias("n_search"),
         F.coalesce(F.max(F.when(F.col("is_new_session") == 0, F.col("minutes_since_prev"))), F.lit(0.0)).alias("max_gap_min"),
+        first_is("page_view").alias("first_view"),
+        first_is("click").alias("first_click"),
+        first_is("add_to_cart").alias("first_cart"),
+        entry_is(path.startswith("/product/")).alias("entry_product"),
+        entry_is(path.startswith("/category/")).alias("entry_category"),
+        entry_is(path.startswith("/search")).alias("entry_search"),
+        entry_is(path == "/home").alias("entry_home"),
+        entry_is(F.col("page_url").contains("utm_source=")).alias("entry_campaign"),
     )
-    ws = Window.partitionBy("user_id").orderBy("session_start", "derived_session_key").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    hist = sessions.select(
+    hist = bucketed_running_sums(
+        sessions.withColumn("_day", F.to_date("session_start")),
+        "user_id",
+        "_day",
+        ["session_start", "derived_session_key"],
+        {"prior_sessions": F.lit(1), "prior_conversions": F.col("converted")},
+    ).select(
         "derived_session_key",
         "dt",
         "converted",
         F.hour("session_start").alias("start_hour"),
         F.weekday("session_start").alias("start_weekday"),
-        F.coalesce(F.count(F.lit(1)).over(ws), F.lit(0)).alias("prior_sessions"),
-        F.coalesce(F.sum("converted").over(ws), F.lit(0)).alias("prior_conversions"),
+        "prior_sessions",
+        "prior_conversions",
+    )
+    out = hist.join(feats, "derived_session_key", "left").fillna(0)
+    return out.withColumns(
+        {
+            "prefix_0": (F.col("n_prefix") == 0).cast("int"),
+            "prefix_1": (F.col("n_prefix") == 1).cast("int"),
+            "prefix_2": (F.col("n_prefix") == 2).cast("int"),
+            "has_cart": (F.col("n_cart") > 0).cast("int"),
+            "log_prior_sessions": F.log1p("prior_sessions"),
+            "prior_rate": F.col("prior_conversions") / F.greatest(F.col("prior_sessions"), F.lit(1)),
+            # Conversion rate of earlier sessions shrunk towards a typical
+            # rate, so users with little history are not extreme.
+            "prior_rate_smoothed": (F.col("prior_conversions") + F.lit(1.0)) / (F.col("prior_sessions") + F.lit(5.0)),
+            "has_history": (F.col("prior_sessions") > 0).cast("int"),
+            "log_gap": F.log1p("max_gap_min"),
+        }
     )
-    return hist.join(feats, "derived_session_key", "left").fillna(0)
 
 
 SESSION_FEATURES = [
+    "prefix_0",
+    "prefix_1",
+    "prefix_2",
+    "has_cart",
+    "prior_rate",
+    "prior_rate_smoothed",
+    "has_history",
+    "log_gap",
+    "first_view",
+    "first_click",
+    "first_cart",
+    "entry_product",
+    "entry_category",
+    "entry_search",
+    "entry_home",
+    "entry_campaign",
     "n_prefix",
     "n_view",
     "n_click",
@@ -69,21 +114,23 @@ SESSION_FEATURES = [
     "max_gap_min",
     "start_hour",
     "start_weekday",
-    "prior_sessions",
-    "prior_conversions",
 ]
 
 
-def _logistic(features: list[str], label: str) -> Pipeline:
+def _logistic(features: list[str], label: str, weight: str | None = None) -> Pipeline:
+    lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=100, regParam=0.001)
+    if weight:
+        lr = lr.setWeightCol(weight)
     return Pipeline(
         stages=[
             VectorAssembler(inputCols=features, outputCol="raw_features"),
             StandardScaler(inputCol="raw_features", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol=label, maxIter=100, regParam=0.001),
+            lr,
         ]
     )
 
 
+
 def probability(model, features: list[str]) -> F.Column:
     """The fitted pipeline's purchase probability as a SQL expression.
 

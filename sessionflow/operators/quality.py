@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionflow import schemas
+from sessionflow.operators.util import bucketed_lag
 from sessionflow.operators.reference_sql import bigint_counts
 
 
@@ -155,14 +156,18 @@ def check_session_consistency(sessions: DataFrame, gap_seconds: int = 1800) -> D
     failed rules in a fixed order: bad_counts, bad_duration, bad_date,
     bad_key, gap (the user's previous row ends too close or after it).
 
-    The gap rule looks at the previous row of the same user only; a window
-    per user over session rows (one row per session) is bounded by the
-    user's session count."""
-    s = sessions
+    The gap rule looks at the previous row of the same user; it is found per
+    (user, start date) and stitched across dates, so a user with millions of
+    sessions is spread over many tasks."""
     start_s, end_s = F.unix_seconds("session_start"), F.unix_seconds("session_end")
-    w = Window.partitionBy("user_id").orderBy("session_start", "derived_session_key")
-    prev_end = F.lag("session_end").over(w)
-    s = s.withColumn("_prev_end", prev_end)
+    s = bucketed_lag(
+        sessions.withColumn("_day", F.to_date("session_start")),
+        "user_id",
+        "_day",
+        ["session_start", "derived_session_key"],
+        "session_end",
+        "_prev_end",
+    )
     key = F.col("derived_session_key")
     rules = [
         (
