@@ -54,8 +54,9 @@ def filter_required(df: DataFrame, required: Sequence[str] = REQUIRED_FIELDS) ->
 
 
 def filter_event_types(df: DataFrame, types: Sequence[str] = ALLOWED_EVENT_TYPES) -> DataFrame:
-    """Keep rows whose event_type equals an allowed type exactly."""
-    return df.where(allowed_type(types))
+    """Keep rows whose event_type equals an allowed type exactly.  A plain
+    ``IN`` (NULL drops the row) reaches the Parquet scan as a pushed filter."""
+    return df.where(F.col("event_type").isin(list(types)))
 
 
 def with_event_time(df: DataFrame, fmt: str = DEFAULT_TIMESTAMP_FORMAT) -> DataFrame:
@@ -91,8 +92,8 @@ def valid_rows(
     fmt: str = DEFAULT_TIMESTAMP_FORMAT,
 ) -> DataFrame:
     """Raw rows passing every row rule, with ``event_ts``; copies remain."""
-    df = with_event_time(df, fmt)
-    return df.where(~missing_required() & allowed_type(types) & F.col("event_ts").isNotNull())
+    df = filter_event_types(filter_required(df), types)
+    return with_event_time(df, fmt).where(F.col("event_ts").isNotNull())
 
 
 def _nulls_last(c: str) -> list[Column]:
