@@ -11,16 +11,17 @@ Among valid copies of an event_id the kept one has the earliest event_ts,
 then the smallest user_id, event_type, page_url, session_id (NULLs last).
 Invalid copies never displace a valid one.
 
-Deduplication is a grouped ``min`` of a struct, not a window: Spark merges
-copies map-side before the shuffle, so an event_id delivered a million
-times costs one row per map task, not one sorted group in one task.
+Deduplication is ``row_number() = 1`` per event_id: Spark plans it with a
+group limit on both sides of the shuffle, so copies are cut to one row per
+event_id in every map task first, and an event_id delivered a million times
+costs one row per map task, not one sorted group in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionflow import schemas
@@ -115,13 +116,15 @@ def keep_order(extra: Sequence[str] = ()) -> Column:
 def dedupe_first_seen(valid: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """One row per event_id among valid rows: the kept copy.
 
-    Output: the six raw fields, ``event_ts`` and any ``extra`` columns."""
+    Output: the six raw fields, ``event_ts`` and any ``extra`` columns
+    (``extra`` also breaks the last ties, in order)."""
     keep_cols = list(schemas.RAW_FIELDS[1:]) + ["event_ts"] + list(extra)
-    order = keep_order(extra)
-    picked = valid.groupBy("event_id").agg(
-        F.min(F.struct(order.alias("o"), F.struct(*keep_cols).alias("row"))).alias("k")
-    )
-    return picked.select("event_id", *[F.col("k.row." + c).alias(c) for c in keep_cols])
+    order = [F.col("event_ts")]
+    order += [F.col(c).asc_nulls_last() for c in ("user_id", "event_type", "page_url", "session_id")]
+    order += [F.col("timestamp")] + [F.col(c) for c in extra]
+    w = Window.partitionBy("event_id").orderBy(*order)
+    ranked = valid.withColumn("_rank", F.row_number().over(w))
+    return ranked.where(F.col("_rank") == 1).select("event_id", *keep_cols)
 
 
 def clean_events(

@@ -28,10 +28,11 @@ def test_daily_metrics_plan(spark, data_dir):
     assert "ReadSchema: struct<event_id:string,user_id:string,session_id:string,event_type:string,page_url:string,timestamp:string>" in plan
 
 
-def test_dedupe_is_an_aggregate_not_a_window(spark, data_dir):
+def test_dedupe_limits_copies_before_the_shuffle(spark, data_dir):
     plan = _plan(reports._clean(spark, f"{data_dir}/sf0.001"))
-    assert "Window" not in plan
-    assert "SortAggregate" in plan
+    tree = plan.split("\n\n")[0]
+    assert tree.count("WindowGroupLimit") == 2
+    assert tree.index("WindowGroupLimit") < tree.rindex("Exchange") < tree.rindex("WindowGroupLimit")
 
 
 def test_sessionize_event_windows_are_bucketed(spark, data_dir):
