@@ -216,3 +216,16 @@ UNION ALL
 SELECT 'positive_dau', count_if(daily_active_users IS NULL OR daily_active_users <= 0) FROM daily)
 SELECT check_name, CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM r""",
 )
+
+RAW_JSON_SQL = 'SELECT event_id, user_id, session_id, event_type, page_url, "timestamp" FROM raw_events'
+EVENT_TIME_PARTITIONS_SQL = with_ctes(
+    PARSED_CTE, f"SELECT {RAW_SELECT}, event_ts, CAST(event_ts AS DATE) AS dt, strftime(event_ts, '%H') AS hour FROM valid"
+)
+DEDUPE_FIRST_SEEN_SQL = with_ctes(
+    CLEAN_CTE, 'SELECT event_id, user_id, session_id, event_type, page_url, "timestamp", event_ts FROM clean'
+)
+EVENT_GAPS_SQL = with_ctes(SESSIONIZED_CTE, "SELECT event_id, user_id, event_ts, prev_event_ts, minutes_since_prev FROM sz")
+SESSION_STARTS_SQL = with_ctes(SESSIONIZED_CTE, "SELECT event_id, user_id, event_ts, is_new_session FROM sz")
+SESSION_NUMBERS_SQL = with_ctes(
+    SESSIONIZED_CTE, "SELECT event_id, user_id, event_ts, session_num, derived_session_key FROM sz"
+)

@@ -510,3 +510,62 @@ def user_purchase_propensity(spark: SparkSession, root: str) -> DataFrame:
     from sessionflow.operators import models
 
     return models.user_purchase_propensity(_clean(spark, root))
+
+
+# Single operators ------------------------------------------------------------------
+
+
+def scan_json_events(spark: SparkSession, root: str) -> DataFrame:
+    """Land every raw row as NDJSON (one-line objects, batch-time folders)
+    and scan the files back with the declared raw schema."""
+    from sessionflow.sources.landing import read_raw_json
+
+    out = fresh_dir(spark, "landing")
+    write_landing_json(_raw(spark, root), out)
+    return read_raw_json(spark, out)
+
+
+def sink_parquet_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Write the daily table as an unpartitioned snapshot twice (a rerun
+    replaces it) and read it back."""
+    path = fresh_dir(spark, "daily")
+    daily = daily_metrics(spark, root)
+    zones.write_snapshot(daily, path)
+    zones.write_snapshot(daily, path)
+    return zones.read_daily(spark, path)
+
+
+def event_time_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """Valid raw rows with dt and two-digit hour taken from event time,
+    whatever folder they landed in."""
+    return cleaning.with_partitions(cleaning.valid_rows(_raw(spark, root)))
+
+
+def clean_event_table(spark: SparkSession, root: str) -> DataFrame:
+    """The silver table, lazily (nothing written)."""
+    return _clean(spark, root)
+
+
+def dedupe_first_seen(spark: SparkSession, root: str) -> DataFrame:
+    """The kept copy of each event id among valid raw rows."""
+    return cleaning.dedupe_first_seen(cleaning.valid_rows(_raw(spark, root).select(*schemas.RAW_FIELDS)))
+
+
+def session_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """The sessions table, lazily (nothing written)."""
+    return _sessions(_sessionized(_clean(spark, root))).select(*schemas.SESSION_COLUMNS)
+
+
+def event_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Each clean event's previous event time for its user and the minutes since."""
+    return _sessionized(_clean(spark, root)).select("event_id", "user_id", "event_ts", "prev_event_ts", "minutes_since_prev")
+
+
+def session_starts(spark: SparkSession, root: str) -> DataFrame:
+    """Each clean event's session-start flag."""
+    return _sessionized(_clean(spark, root)).select("event_id", "user_id", "event_ts", "is_new_session")
+
+
+def session_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Each clean event's session number and derived session key."""
+    return _sessionized(_clean(spark, root)).select("event_id", "user_id", "event_ts", "session_num", "derived_session_key")
