@@ -34,8 +34,13 @@ def session_prefix_features(sessionized: DataFrame, sessions: DataFrame) -> Data
     )
     prefix = first.join(cut, "derived_session_key").where(F.col("fp").isNull() | (F.col("pos") < F.col("fp")))
     path = url_path("page_url")
-    first_is = lambda t: F.max(F.when(F.col("pos") == 1, F.col("event_type") == t)).cast("int")
-    entry_is = lambda cond: F.max(F.when(F.col("pos") == 1, cond)).cast("int")
+
+    def first_is(event_type: str):
+        return F.max(F.when(F.col("pos") == 1, F.col("event_type") == event_type)).cast("int")
+
+    def entry_is(cond):
+        return F.max(F.when(F.col("pos") == 1, cond)).cast("int")
+
     feats = prefix.groupBy("derived_session_key").agg(
         F.count(F.lit(1)).alias("n_prefix"),
         F.count_if(F.col("event_type") == "page_view").alias("n_view"),

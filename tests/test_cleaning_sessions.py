@@ -66,6 +66,7 @@ def test_quarantine_counts_add_up(spark):
 
 
 def test_identical_copies_quarantine_one(spark):
+    # Made-up rows: three identical deliveries of one event.
     rows = [("a", "u", None, "click", "/x", "2024-01-01T00:00:00Z", "2024-01-01", "00", "raw/f.json")] * 3
     raw = spark.createDataFrame(rows, schemas.RAW_EVENT_LANDED)
     assert cleaning.quarantine(raw).count() == 2
@@ -73,6 +74,7 @@ def test_identical_copies_quarantine_one(spark):
 
 
 def test_tied_copies_keep_smallest_page(spark):
+    # Made-up rows: two copies with equal time and different pages.
     rows = [
         ("a", "u", None, "click", "/b", "2024-01-01T00:00:00Z", "d", "00", "f1"),
         ("a", "u", None, "click", "/a", "2024-01-01T00:00:00Z", "d", "00", "f2"),

@@ -32,6 +32,7 @@ def test_parse_landing_lines(spark):
 
 
 def test_land_and_read_back(spark, tmp_path):
+    # Made-up raw rows: a repeated row, Unicode text and NULL fields.
     rows = [
         ("e1", "u1", None, "click", "/ä", "2025-03-03T07:00:00Z", "2025-03-03", "07", "f"),
         ("e1", "u1", None, "click", "/ä", "2025-03-03T07:00:00Z", "2025-03-03", "07", "f"),
@@ -48,6 +49,7 @@ def test_land_and_read_back(spark, tmp_path):
 
 
 def _tables(spark, keys, daily):
+    """Made-up sessions (one per key) and daily rows for the checks."""
     s = spark.createDataFrame(
         [(k, "u", dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 1), 1, 1, 0, 0, dt.date(2025, 1, 1)) for k in keys],
         schemas.SESSION,
