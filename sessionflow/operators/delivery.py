@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionflow import schemas
-from sessionflow.functions import event_date, event_hour, folder_start
+from sessionflow.functions import event_date, event_hour, folder_start, parse_event_time
 from sessionflow.operators.cleaning import ALLOWED_EVENT_TYPES, clean_events, valid_rows
 from sessionflow.operators.reference_sql import bigint_counts, CLEAN_CTE, PARSED_CTE, with_ctes
 
@@ -140,7 +140,7 @@ def timestamp_format_profile(raw: DataFrame) -> DataFrame:
     for name, pattern in TIMESTAMP_CLASSES:
         cls = cls.when(ts.rlike(pattern), F.lit(name))
     cls = cls.otherwise(F.lit("other"))
-    parsed = raw.select("timestamp").transform(lambda d: d.withColumn("event_ts", F.try_to_timestamp(ts, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'"))))
+    parsed = raw.select("timestamp", parse_event_time("timestamp").alias("event_ts"))
     return parsed.groupBy(cls.alias("format_class")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("event_ts").isNull()).alias("parse_failures")
     )

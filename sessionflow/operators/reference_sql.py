@@ -46,7 +46,7 @@ gaps AS (
 ),
 flagged AS (
   SELECT *,
-    date_diff('second', prev_event_ts, event_ts) / 60.0 AS minutes_since_prev,
+    CAST(date_diff('second', prev_event_ts, event_ts) / 60.0 AS DOUBLE) AS minutes_since_prev,
     CAST(CASE WHEN prev_event_ts IS NULL OR date_diff('second', prev_event_ts, event_ts) > 1800
               THEN 1 ELSE 0 END AS INTEGER) AS is_new_session
   FROM gaps

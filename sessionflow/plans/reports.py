@@ -12,11 +12,32 @@ from pyspark.sql import functions as F
 
 from sessionflow import schemas
 from sessionflow.config import fresh_dir, pin_utc
-from sessionflow.operators import activity, cleaning, delivery, funnels, metrics, pages, quality, sessions
+from sessionflow.operators import (
+    activity,
+    cleaning,
+    delivery,
+    funnels,
+    graphs,
+    metrics,
+    models,
+    pages,
+    quality,
+    sessions,
+    sketches,
+)
 from sessionflow.operators.cleaning import clean_events
+from sessionflow.operators.maintenance import upsert_sessions
+from sessionflow.plans.jobs import (
+    apply_landing_batch,
+    clean_stage,
+    gold_paths,
+    load_stage,
+    recompute,
+    sessionize_stage,
+)
 from sessionflow.sources import tables, zones
-from sessionflow.sources.landing import parse_landing_lines, read_landing_json, write_landing_json
-from sessionflow.sources.warehouse import CatalogTarget
+from sessionflow.sources.landing import parse_landing_lines, read_landing_json, read_raw_json, write_landing_json
+from sessionflow.sources.warehouse import CatalogTarget, loaded_counts
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
@@ -306,8 +327,6 @@ def reconcile_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_events_job(spark: SparkSession, root: str) -> DataFrame:
     """Write silver to a fresh folder and read it back."""
-    from sessionflow.plans.jobs import clean_stage
-
     silver = fresh_dir(spark, "silver")
     clean_stage(spark, _raw(spark, root), silver)
     return zones.read_silver(spark, silver)
@@ -324,8 +343,6 @@ def scan_parquet_partitioned(spark: SparkSession, root: str) -> DataFrame:
 
 def sessionize_job(spark: SparkSession, root: str) -> DataFrame:
     """Clean, then write sessions and daily metrics; return the sessions."""
-    from sessionflow.plans.jobs import clean_stage, gold_paths, sessionize_stage
-
     silver, gold = fresh_dir(spark, "silver"), fresh_dir(spark, "gold")
     clean_stage(spark, _raw(spark, root), silver)
     sessionize_stage(spark, silver, gold)
@@ -341,9 +358,6 @@ def land_events_json(spark: SparkSession, root: str) -> DataFrame:
 
 def warehouse_load(spark: SparkSession, root: str) -> DataFrame:
     """Publish both gold tables as catalog tables, twice, and report."""
-    from sessionflow.plans.jobs import clean_stage, load_stage, sessionize_stage
-    from sessionflow.sources.warehouse import loaded_counts
-
     silver, gold, wh = fresh_dir(spark, "silver"), fresh_dir(spark, "gold"), fresh_dir(spark, "warehouse")
     clean_stage(spark, _raw(spark, root), silver)
     sessionize_stage(spark, silver, gold)
@@ -356,8 +370,6 @@ def warehouse_load(spark: SparkSession, root: str) -> DataFrame:
 def recompute_end_to_end(spark: SparkSession, root: str) -> DataFrame:
     """Full recompute into fresh folders and catalog tables; checks are
     reported, none fatal."""
-    from sessionflow.plans.jobs import recompute
-
     silver, gold, wh = fresh_dir(spark, "silver"), fresh_dir(spark, "gold"), fresh_dir(spark, "warehouse")
     res = recompute(spark, _raw(spark, root), silver, gold, CatalogTarget(location=wh), fatal=())
     return res.report
@@ -367,38 +379,26 @@ def recompute_end_to_end(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
-    from sessionflow.operators import sketches
-
     return sketches.approx_daily_active_users(_clean(spark, root))
 
 
 def approx_weekly_active_users(spark: SparkSession, root: str) -> DataFrame:
-    from sessionflow.operators import sketches
-
     return sketches.approx_weekly_active_users(_clean(spark, root))
 
 
 def approx_session_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    from sessionflow.operators import sketches
-
     return sketches.approx_session_duration_quantiles(_sessions(_sessionized(_clean(spark, root))))
 
 
 def approx_top_pages(spark: SparkSession, root: str) -> DataFrame:
-    from sessionflow.operators import sketches
-
     return sketches.approx_top_pages(_clean(spark, root))
 
 
 def sampled_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
-    from sessionflow.operators import sketches
-
     return sketches.sampled_daily_metrics(_clean(spark, root), lambda ev: _sessions(_sessionized(ev)))
 
 
 def dau_anomaly_days(spark: SparkSession, root: str) -> DataFrame:
-    from sessionflow.operators import sketches
-
     return sketches.dau_anomaly_days(metrics.daily_active_users(_clean(spark, root)))
 
 
@@ -424,8 +424,6 @@ def overwrite_partitions(spark: SparkSession, root: str, dates: tuple[str, ...]
 def incremental_session_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Store the warehouse sessions by dt, merge freshly derived sessions
     into the changed partitions only, and read the table back."""
-    from sessionflow.operators.maintenance import upsert_sessions
-
     pin_utc(spark)
     path = fresh_dir(spark, "sessions")
     zones.write_partitioned(tables.read_wh_sessions(spark, root), path, ["dt"])
@@ -440,75 +438,39 @@ def incremental_session_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_daily_recompute(spark: SparkSession, root: str, landing_day: str | None = None) -> DataFrame:
-    """Recompute sessions and daily metrics for raw rows landed up to
-    ``landing_day`` (default: the latest), replacing only the dt partitions
-    that change; returns the new and changed daily rows."""
-    from sessionflow.operators.maintenance import changed_daily_rows
-
+    """Store clean events, sessions and daily metrics for raw rows landed
+    before ``landing_day`` (default: the latest landing day), then apply
+    that day's rows incrementally; returns the new and changed daily rows."""
     raw = _raw(spark, root)
     day = F.lit(landing_day) if landing_day else raw.select(F.max("landing_dt")).scalar()
-
-    def gold(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        clean = clean_events(rows)
-        staged = _sessions(_sessionized(clean), with_stages=True)
-        return staged.select(*schemas.SESSION_COLUMNS), metrics.daily_metrics(clean, staged)
-
-    sessions_path, daily_path = fresh_dir(spark, "sessions"), fresh_dir(spark, "daily")
-    before_s, before_d = gold(raw.where(F.col("landing_dt") < day))
-    zones.write_partitioned(before_s, sessions_path, ["dt"])
-    zones.write_partitioned(before_d, daily_path, ["dt"])
-    after_s, after_d = gold(raw.where(F.col("landing_dt") <= day))
-    stored_d = zones.read_daily(spark, daily_path)
-    changes_path = fresh_dir(spark, "changes")
-    changed_daily_rows(stored_d, after_d).write.parquet(changes_path)
-    changes = spark.read.parquet(changes_path)
-    stored_s = zones.read_sessions(spark, sessions_path)
-    s_cols = schemas.SESSION_COLUMNS
-    session_changes = after_s.join(stored_s, s_cols, "left_anti").select("dt").unionByName(
-        stored_s.join(after_s, s_cols, "left_anti").select("dt")
-    )
-    dates = changes.select("dt").unionByName(session_changes).distinct()
-    s_new_path = fresh_dir(spark, "sessions-new")
-    after_s.join(dates, "dt", "left_semi").write.parquet(s_new_path)
-    zones.write_partitioned(zones.read_sessions(spark, s_new_path), sessions_path, ["dt"], dynamic=True)
-    zones.write_partitioned(
-        changes.select(*schemas.DAILY_COLUMNS), daily_path, ["dt"], dynamic=True
-    )
-    return changes
+    silver, gold = fresh_dir(spark, "silver"), fresh_dir(spark, "gold")
+    clean_stage(spark, raw.where(F.col("landing_dt") < day), silver)
+    sessionize_stage(spark, silver, gold, daily_by_date=True)
+    return apply_landing_batch(spark, raw.where(F.col("landing_dt") == day), silver, gold)
 
 
 # Graphs and models ---------------------------------------------------------------
 
 
 def page_rank(spark: SparkSession, root: str) -> DataFrame:
-    from sessionflow.operators import graphs
-
     return graphs.page_rank(spark, page_transitions(spark, root))
 
 
 def user_identity_stitching(spark: SparkSession, root: str) -> DataFrame:
-    from sessionflow.operators import graphs
-
     return graphs.connected_user_identities(spark, _clean(spark, root))
 
 
 def purchase_absorption_probability(spark: SparkSession, root: str) -> DataFrame:
-    from sessionflow.operators import graphs
-
     sz = _sessionized(_clean(spark, root), carry=("page_url", "event_type"))
     return graphs.purchase_absorption(spark, sz, _sessions(sz, with_ends=True))
 
 
 def session_conversion_model(spark: SparkSession, root: str) -> DataFrame:
-    from sessionflow.operators import models
-
     sz = _sessionized(_clean(spark, root))
     return models.session_conversion_model(sz, _sessions(sz))
 
 
 def user_purchase_propensity(spark: SparkSession, root: str) -> DataFrame:
-    from sessionflow.operators import models
-
     return models.user_purchase_propensity(_clean(spark, root))
 
 
@@ -518,8 +480,6 @@ def user_purchase_propensity(spark: SparkSession, root: str) -> DataFrame:
 def scan_json_events(spark: SparkSession, root: str) -> DataFrame:
     """Land every raw row as NDJSON (one-line objects, batch-time folders)
     and scan the files back with the declared raw schema."""
-    from sessionflow.sources.landing import read_raw_json
-
     out = fresh_dir(spark, "landing")
     write_landing_json(_raw(spark, root), out)
     return read_raw_json(spark, out)
