@@ -28,7 +28,7 @@ def page_rank(
     transitions: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-10,
-    rounds_per_check: int = 5,
+    rounds_per_check: int = 1,
 ) -> DataFrame:
     """PageRank of page paths in the weighted transition graph.
 
@@ -63,19 +63,21 @@ def page_rank(
             "node", (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + dangling / n)).alias("pr")
         )
 
-    for _ in range(MAX_ROUNDS // rounds_per_check):
-        prev = ranks
-        for _ in range(rounds_per_check - 1):
-            prev = step(prev)
-        prev = _checkpointed(prev)
-        ranks = _checkpointed(step(prev))
-        delta = (
-            ranks.join(prev.withColumnRenamed("pr", "old"), "node")
-            .select(F.sum(F.abs(F.col("pr") - F.col("old"))))
-            .first()[0]
-        )
-        if delta < tol:
-            break
+    # A round reads the previous ranks twice (dangling mass and
+    # contributions), so rounds are checkpointed one by one: chaining them
+    # lazily would double the plan every round.
+    for i in range(MAX_ROUNDS):
+        new = _checkpointed(step(ranks))
+        if (i + 1) % rounds_per_check == 0:
+            delta = (
+                new.join(ranks.withColumnRenamed("pr", "old"), "node")
+                .select(F.sum(F.abs(F.col("pr") - F.col("old"))))
+                .first()[0]
+            )
+            if delta < tol:
+                ranks = new
+                break
+        ranks = new
     return ranks.select(F.col("node").alias("path"), F.col("pr").alias("score"))
 
 
