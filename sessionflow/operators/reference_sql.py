@@ -229,3 +229,13 @@ SESSION_STARTS_SQL = with_ctes(SESSIONIZED_CTE, "SELECT event_id, user_id, event
 SESSION_NUMBERS_SQL = with_ctes(
     SESSIONIZED_CTE, "SELECT event_id, user_id, event_ts, session_num, derived_session_key FROM sz"
 )
+
+QUARANTINE_INVALID_EVENTS_SQL = with_ctes(
+    PARSED_CTE,
+    f""", ranked AS (SELECT *, row_number() OVER (
+    PARTITION BY event_id ORDER BY event_ts, user_id NULLS LAST, event_type NULLS LAST, page_url NULLS LAST,
+      session_id NULLS LAST, "timestamp", landing_file, landing_dt, landing_hour) AS rn FROM valid)
+SELECT {RAW_SELECT}, reason FROM tagged WHERE reason IS NOT NULL
+UNION ALL
+SELECT {RAW_SELECT}, 'duplicate' AS reason FROM ranked WHERE rn > 1""",
+)
