@@ -235,3 +235,19 @@ def schema_drift_report(spark: SparkSession, lines: DataFrame) -> DataFrame:
         F.coalesce("non_text_lines", F.lit(0)).alias("non_text_lines"),
         F.coalesce("declared", F.lit(False)).alias("declared"),
     )
+
+
+SCHEMA_DRIFT_REPORT_SQL = bigint_counts(
+    r"""WITH t AS (SELECT regexp_replace(line, '^\s+|\s+$', '', 'g') AS j FROM landing_lines),
+ok AS (SELECT j FROM t WHERE json_valid(j) AND json_type(j) = 'OBJECT'),
+f AS (SELECT j, unnest(json_keys(j)) AS field_name FROM ok),
+typed AS (SELECT field_name, json_type(j, '$."' || field_name || '"') AS ty FROM f),
+found AS (SELECT field_name, count(*) AS lines, count_if(ty = 'NULL') AS null_lines,
+    count_if(ty NOT IN ('NULL', 'VARCHAR')) AS non_text_lines FROM typed GROUP BY field_name),
+declared AS (SELECT unnest(['event_id', 'user_id', 'session_id', 'event_type', 'page_url', 'timestamp']) AS field_name)
+SELECT coalesce(f.field_name, d.field_name) AS field_name, coalesce(lines, 0) AS lines,
+  coalesce(null_lines, 0) AS null_lines, coalesce(non_text_lines, 0) AS non_text_lines,
+  d.field_name IS NOT NULL AS declared
+FROM found f FULL OUTER JOIN declared d ON f.field_name = d.field_name
+"""
+)
