@@ -38,6 +38,7 @@ REASON_DUPLICATE = "duplicate"
 
 
 def missing_required(required: Sequence[str] = REQUIRED_FIELDS) -> Column:
+    """True when any required field is NULL (empty text is present)."""
     cond = F.lit(False)
     for c in required:
         cond = cond | F.col(c).isNull()
@@ -183,6 +184,7 @@ def expand_counts(df: DataFrame, count_col: str, chunk: int = 10000) -> DataFram
     ).withColumn(
         "_size", F.least(F.lit(chunk).cast("bigint"), F.col(count_col) - F.col("_chunk") * chunk)
     )
-    spread = chunks.repartition(F.col("_chunk"), *[F.col(c) for c in df.columns if c != count_col][:2])
+    keys = [c for c in df.columns if c != count_col]
+    spread = chunks.repartition(F.xxhash64("_chunk", *keys))
     out = spread.withColumn("_i", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_size"))))
     return out.drop("_chunk", "_size", "_i", count_col)

@@ -22,3 +22,13 @@ def test_bucketed_helpers_match_plain_windows(spark, data_dir):
     sums = bucketed_running_sums(lagged, "user_id", "_day", order, {"n": F.lit(1), "c": F.col("converted")})
     got = sums.select("derived_session_key", "dt", "prev_end", "n", "c")
     assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0
+
+
+def test_expand_counts_spreads_large_counts(spark):
+    from sessionflow.operators.cleaning import expand_counts
+
+    # Made-up rows with repeat counts around the chunk size.
+    df = spark.createDataFrame([("a", 25), ("b", 1), ("c", 10)], "k string, n long")
+    out = expand_counts(df, "n", chunk=10)
+    assert sorted((r["k"], r["count"]) for r in out.groupBy("k").count().collect()) == [("a", 25), ("b", 1), ("c", 10)]
+    assert out.columns == ["k"]
