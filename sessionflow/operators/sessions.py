@@ -24,6 +24,11 @@ from sessionflow.functions import event_date, session_duration, session_key
 from sessionflow.functions.urls import path_or_none
 
 FUNNEL_TYPES = ("page_view", "click", "add_to_cart", "purchase")
+
+# Users with at least this share of all events are sessionized in finer
+# buckets (at most 1 / share of them, so their list is broadcast).
+HOT_USER_SHARE = 0.01
+HOT_BUCKET_SECONDS = 60
 STAGE_COLUMNS = {
     "page_view": "has_page_view",
     "click": "has_click",
@@ -37,6 +42,8 @@ def sessionize(
     gap_seconds: int = DEFAULT_GAP_SECONDS,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     carry: tuple[str, ...] = (),
+    hot_share: float | None = HOT_USER_SHARE,
+    hot_bucket_seconds: int = HOT_BUCKET_SECONDS,
 ) -> DataFrame:
     """Attach session columns to every clean event.
 
@@ -44,9 +51,27 @@ def sessionize(
     event), ``is_new_session``, ``session_num`` and ``derived_session_key``.
     For each name in ``carry`` it also adds ``prev_<name>``: that column's
     value on the user's previous event.
+
+    Users with at least ``hot_share`` of all events get buckets of
+    ``hot_bucket_seconds`` instead of ``bucket_seconds``, so even a burst
+    inside one hour is spread over tasks.  There are at most
+    ``1 / hot_share`` such users, so their list is broadcast.
     """
     secs = F.unix_seconds("event_ts")
-    e = events.withColumn("_bucket", F.floor(secs / F.lit(bucket_seconds)).cast("bigint"))
+    width = F.lit(bucket_seconds)
+    if hot_share:
+        total = events.select(F.count(F.lit(1))).scalar()
+        hot = (
+            events.groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") >= total * F.lit(hot_share))
+            .select("user_id", F.lit(True).alias("_hot"))
+        )
+        events_in = events.join(F.broadcast(hot), "user_id", "left")
+        width = F.when(F.col("_hot"), F.lit(hot_bucket_seconds)).otherwise(width)
+    else:
+        events_in = events
+    e = events_in.withColumn("_bucket", F.floor(secs / width).cast("bigint"))
     w = Window.partitionBy("user_id", "_bucket").orderBy("event_ts", "event_id")
     e = e.withColumn("_lprev", F.lag("event_ts").over(w))
     for c in carry:

@@ -94,9 +94,9 @@ def test_cleaning_is_idempotent(spark, data_dir):
 def test_bucketed_sessionize_matches_user_window(spark, data_dir):
     clean = cleaning.clean_events(tables.read_raw_events(spark, f"{data_dir}/odd"))
     cols = ["event_id", "prev_event_ts", "minutes_since_prev", "is_new_session", "session_num", "derived_session_key"]
-    for bucket in (600, 3600, 86400):
-        a = sessions.sessionize(clean, bucket_seconds=bucket).select(*cols)
-        b = sessions.sessionize_by_user_window(clean).select(*cols)
+    b = sessions.sessionize_by_user_window(clean).select(*cols)
+    for bucket, hot in ((600, None), (3600, None), (86400, 0.01), (3600, 0.001)):
+        a = sessions.sessionize(clean, bucket_seconds=bucket, hot_share=hot).select(*cols)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
