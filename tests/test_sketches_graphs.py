@@ -94,3 +94,13 @@ def test_page_rank_matches_power_iteration(spark, data_dir):
         pr = new
     assert abs(sum(got.values()) - 1.0) < 1e-6
     assert all(abs(got[p] - pr[idx[p]]) < 1e-8 for p in nodes)
+
+
+def test_approx_weekly_users_within_five_percent(spark, data_dir):
+    from sessionflow.operators import activity
+
+    clean = _clean(spark, data_dir)
+    exact = {r["dt"]: r["wau7"] for r in activity.rolling_7day_active_users(clean).collect()}
+    approx = {r["dt"]: r["approx_wau7"] for r in sketches.approx_weekly_active_users(clean).collect()}
+    assert approx.keys() == exact.keys()
+    assert all(abs(approx[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
