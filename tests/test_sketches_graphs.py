@@ -104,3 +104,16 @@ def test_approx_weekly_users_within_five_percent(spark, data_dir):
     approx = {r["dt"]: r["approx_wau7"] for r in sketches.approx_weekly_active_users(clean).collect()}
     assert approx.keys() == exact.keys()
     assert all(abs(approx[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
+
+
+def test_sampled_metrics_are_a_fixed_user_sample(spark, data_dir):
+    clean = _clean(spark, data_dir)
+    def run():
+        return sketches.sampled_daily_metrics(clean, lambda ev: sessions.session_rollup(sessions.sessionize(ev)))
+
+    a, b = run(), run()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    exact = {r["dt"]: r["daily_active_users"] for r in metrics.daily_active_users(clean).collect()}
+    for r in a.collect():
+        assert r["sampled_users"] <= exact[r["dt"]]
+        assert r["est_dau"] == 10 * r["sampled_users"] and r["est_sessions"] % 10 == 0
