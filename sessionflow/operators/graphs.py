@@ -81,37 +81,48 @@ def page_rank(
     return ranks.select(F.col("node").alias("path"), F.col("pr").alias("score"))
 
 
-def connected_user_identities(spark: SparkSession, clean: DataFrame) -> DataFrame:
-    """Group user ids linked through shared client session ids.
-
-    Nodes are user ids and non-NULL session ids; each clean event links its
-    user and session.  Labels start as the user id and repeatedly take the
-    minimum over the other side of the bipartite graph until no label
-    changes; a component's label is then its smallest user id."""
+def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of the undirected edges (``src``,
+    ``dst``); a component is named by its smallest node.
+
+    Alternates large-star and small-star steps until no edge changes: each node
+    hands its larger neighbours, then its smaller ones, on to the smallest node
+    it knows.  Long chains halve with every step, so rounds grow with the
+    logarithm of the longest chain.  Loops and NULL ends are left out."""
     work_root(spark)
-    users = _checkpointed(clean.select("user_id").distinct())
-    links = _checkpointed(
-        clean.where(F.col("session_id").isNotNull()).select("user_id", "session_id").distinct()
-    )
-    labels = users.select("user_id", F.col("user_id").alias("label"))
-    for _ in range(MAX_ROUNDS):
-        per_session = links.join(labels, "user_id").groupBy("session_id").agg(F.min("label").alias("sl"))
-        via = links.join(per_session, "session_id").groupBy("user_id").agg(F.min("sl").alias("nl"))
-        new = _checkpointed(
-            labels.join(via, "user_id", "left").select(
-                "user_id", F.least("label", F.coalesce("nl", F.col("label"))).alias("label")
+    pairs = edges.where("src != dst").select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
+    pairs, before = _checkpointed(pairs.distinct()), None
+    while True:
+        state = pairs.select(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+                pairs.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
             )
-        )
-        changed = new.join(labels.withColumnRenamed("label", "old"), "user_id").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("identity_users"))
-    return labels.join(sizes, "label").select(
-        "user_id", F.col("label").alias("identity_id"), "identity_users"
+        before = state
+        both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        root = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(root, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        pairs = _checkpointed(small.unionByName(root.withColumnRenamed("m", "b")).distinct())
+
+
+def connected_user_identities(spark: SparkSession, clean: DataFrame) -> DataFrame:
+    """Group user ids linked through shared client session ids, however long
+    the chain between them.
+
+    Each session id links its smallest user to all its other users; a
+    component's id is its smallest user id."""
+    users = clean.select("user_id").distinct()
+    in_session = clean.where(F.col("session_id").isNotNull()).select("user_id", "session_id").distinct()
+    first = in_session.groupBy("session_id").agg(F.min("user_id").alias("src"))
+    links = in_session.join(first, "session_id").select("src", F.col("user_id").alias("dst"))
+    found = connected_components(spark, links)
+    labels = users.join(found, users["user_id"] == found["node"], "left").select(
+        "user_id", F.coalesce("component", "user_id").alias("identity_id")
     )
+    sizes = labels.groupBy("identity_id").agg(F.count(F.lit(1)).alias("identity_users"))
+    return labels.join(sizes, "identity_id").select("user_id", "identity_id", "identity_users")
 
 
 PURCHASE, EXIT = "(purchase)", "(exit)"
