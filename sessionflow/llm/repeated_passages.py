@@ -154,7 +154,7 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text", di
     key is kept whole and is no source.  Keys are whole numbers and unique; rows
     that repeat a key get the removals found for any of them."""
     shuffles = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = 8 * shuffles + 1
+    parts = 2 * shuffles + 1
     source = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     hits = _look_up(_index(source.dropna(), 16 * shuffles, parts), parts).select((-1 - F.col("block")).alias("part"), *KINDS)
 
