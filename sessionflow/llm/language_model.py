@@ -29,7 +29,8 @@ from sessionflow.llm.words import Texts, chunks, mix
 BEGIN, END = np.uint64(1), np.uint64(2)  # stand for a text's edges among word hashes
 BATCH_PAIRS = 2_000_000  # pairs a task holds before it passes them on
 PAIR_SCHEMA = "block long, before binary, word binary, count binary"
-WORD_COLUMNS = ("count", "preceding", "total", "once", "twice", "more", "three", "four")
+SCORED = ("count", "preceding", "total", "once", "twice", "more")
+WORD_COLUMNS = (*SCORED, "three", "four")
 WORD_SCHEMA = "block long, word binary, " + ", ".join(f"{c} binary" for c in WORD_COLUMNS)
 # What each shard adds to the model's totals.
 TOTALS = "kind string, entries long, total long, n1 long, n2 long, n3 long, n4 long"
@@ -53,12 +54,13 @@ def _sum_by(order: np.ndarray, first: np.ndarray, values: np.ndarray) -> np.ndar
 
 
 def _save(folder: str, name: str, arrays: dict[str, np.ndarray]) -> None:
-    """Write arrays so that a reader never sees a part, however often a task is run."""
+    """Write arrays so that a reader never sees a part, however often a task is
+    run.  Counts take as few bytes as the largest needs."""
     for column, values in arrays.items():
         path = f"{folder}/{name}-{column}.npy"
         draft = f"{path}.{uuid.uuid4().hex}"
         with open(draft, "wb") as f:
-            np.save(f, values)
+            np.save(f, values if values.dtype == np.uint64 else values.astype(np.min_scalar_type(values.max(initial=0))))
         os.replace(draft, path)
 
 
@@ -116,8 +118,9 @@ def train(docs: DataFrame, text: str = "text", folder: str | None = None) -> Mod
         def send() -> pa.RecordBatch:
             word, before = (np.concatenate(c) for c in zip(*held, strict=True))
             key, before, word, count = merge(before, word, np.ones(len(word), np.int64))
+            order = np.lexsort((before, hash_blocks(key, blocks)))  # equal neighbours compress well
             block, starts = np.unique(hash_blocks(key, blocks), return_index=True)
-            return packed_rows(block, starts, {"before": before, "word": word, "count": count})
+            return packed_rows(block, starts, {"before": before[order], "word": word[order], "count": count[order]})
 
         held: list[tuple[np.ndarray, np.ndarray]] = []
         n = 0
@@ -146,7 +149,7 @@ def train(docs: DataFrame, text: str = "text", folder: str | None = None) -> Mod
         parts: list[dict[str, np.ndarray]] = []
         for block, rows in _by_block(batches, {"before": np.uint64, "word": np.uint64, "count": np.int64}):
             key, before, word, count = merge(*(np.concatenate([r[c] for r in rows]) for c in ("before", "word", "count")))
-            _save(path, f"pairs-{block}", {"key": key, "count": count.astype(np.min_scalar_type(count.max()))})
+            _save(path, f"pairs-{block}", {"key": key, "count": count})
             zero, one = np.zeros(len(key), np.int64), np.ones(len(key), np.int64)
             as_word = dict.fromkeys(WORD_COLUMNS, zero) | {"word": word, "count": count, "preceding": one}
             sizes = {"once": count == 1, "twice": count == 2, "more": count > 2, "three": count == 3, "four": count == 4}
@@ -161,7 +164,7 @@ def train(docs: DataFrame, text: str = "text", folder: str | None = None) -> Mod
     def store_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, rows in _by_block(batches, dict.fromkeys(("word", *WORD_COLUMNS), np.int64) | {"word": np.uint64}):
             found = count_words(rows)
-            _save(path, f"words-{block}", found)
+            _save(path, f"words-{block}", {c: found[c] for c in ("word", *SCORED)})
             seen = found["count"] > 0
             sizes = {f"n{k}": int(found[c].sum()) for k, c in enumerate(("once", "twice", "three", "four"), 1)}
             words = {f"n{k}": int((found["preceding"] == k).sum()) for k in range(1, 5)}
@@ -235,8 +238,7 @@ class Reader:
         m = self.model
         word, before, text = tokens(t)
         names, at = np.unique(np.append(word, BEGIN), return_inverse=True)
-        columns = ("count", "preceding", "total", "once", "twice", "more")
-        count, preceding, total, once, twice, more = self.find("words", "word", names, columns)
+        count, preceding, total, once, twice, more = self.find("words", "word", names, SCORED)
         of, after = at[:-1], np.searchsorted(names, before)
         lower = np.maximum(preceding - m.word_discounts.of(preceding), 0) / max(m.pairs, 1) + m.left / (m.words + 1)
         d = m.pair_discounts
