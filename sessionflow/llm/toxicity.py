@@ -26,6 +26,7 @@ CATEGORY_WORDS = {
 PREFIX_BYTES = (5, 6, 7, 8)
 FEATURES = 256
 LEAST_TEXTS = 5  # labelled texts a feature must occur in
+LEAST_SPREADS = 3.5  # standard deviations from what chance would give
 FOLDS = 5
 
 
@@ -82,7 +83,7 @@ def _telling_features(found: list[np.ndarray], y: np.ndarray) -> np.ndarray:
     spread = np.sqrt(np.maximum(share * (1 - share), 1e-9) * max(y.sum(), 1))
     z = np.where(total >= LEAST_TEXTS, np.abs(with_label - share * y.sum()) / spread, 0)
     best = np.argsort(-z, kind="stable")[:FEATURES]
-    return np.sort(names[best[z[best] > 0]])
+    return np.sort(names[best[z[best] > LEAST_SPREADS]])
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", rows: int = TRAINING_ROWS) -> Chain:
