@@ -14,7 +14,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sessionflow.llm.words import Texts, chunks
 
@@ -121,23 +120,19 @@ RULES = (
 
 
 def rule_order(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES, sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """The rules by rejected texts per second, best first, as measured on up to
-    ``sample_rows`` texts; rules that reject none there come last, cheapest first."""
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, t in chunks(batch.column(0)):
-                for k, rule in enumerate(rules):
-                    fresh, began = Texts(t.data, t.offsets), time.perf_counter()
-                    rejected = int(rule.rejects(fresh).sum())
-                    yield pa.RecordBatch.from_pydict(
-                        {"rule": [k], "seconds": [time.perf_counter() - began], "rejected": [rejected]}
-                    )
-
-    found = docs.select(text).limit(sample_rows).mapInArrow(measure, "rule long, seconds double, rejected long")
-    totals = found.groupBy("rule").agg(F.sum("rejected").alias("rejected"), F.sum("seconds").alias("seconds")).collect()
-    seen = {r["rule"]: (-r["rejected"] / max(r["seconds"], 1e-9), r["seconds"]) for r in totals}
-    return [rules[k] for k in sorted(range(len(rules)), key=lambda k: seen.get(k, (0, 0)))]
+    """The rules by rejected texts per second, best first, as measured on the
+    first ``sample_rows`` texts; rules that reject none there come last, cheapest first."""
+
+    sample = pa.array([row[0] for row in docs.select(text).take(sample_rows)], pa.string())
+    seen = []
+    for rule in rules:
+        rejected, seconds = 0, 0.0
+        for _, _, t in chunks(sample):
+            began = time.perf_counter()
+            rejected += int(rule.rejects(t).sum())
+            seconds += time.perf_counter() - began
+        seen.append((-rejected / max(seconds, 1e-9), seconds))
+    return [rules[k] for k in sorted(range(len(rules)), key=seen.__getitem__)]
 
 
 SCHEMA = (
