@@ -8,7 +8,6 @@ from sessionflow.functions.events import (
     parse_event_time,
     session_duration,
     session_key,
-    utc_seconds,
 )
 from sessionflow.functions.urls import query_param, search_term, url_path, utm_source
 
@@ -23,6 +22,5 @@ __all__ = [
     "session_duration",
     "session_key",
     "url_path",
-    "utc_seconds",
     "utm_source",
 ]

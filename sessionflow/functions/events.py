@@ -23,11 +23,6 @@ def parse_event_time(text: str | Column, fmt: str = DEFAULT_TIMESTAMP_FORMAT) ->
     return F.to_utc_timestamp(parsed, F.current_timezone())
 
 
-def utc_seconds(ts: str | Column) -> Column:
-    """Whole epoch seconds of a timestamp."""
-    return F.unix_seconds(_col(ts))
-
-
 def event_date(ts: str | Column) -> Column:
     """UTC calendar date of an instant (sessions pin the time zone to UTC)."""
     return F.to_date(_col(ts))

@@ -10,6 +10,7 @@ from sessionflow import schemas
 from sessionflow.functions import event_date, event_hour, folder_start, parse_event_time
 from sessionflow.operators.cleaning import ALLOWED_EVENT_TYPES, clean_events, valid_rows
 from sessionflow.operators.reference_sql import bigint_counts, CLEAN_CTE, PARSED_CTE, with_ctes
+from sessionflow.sources.landing import is_json_object
 
 
 def _valid_with_folder(raw: DataFrame) -> DataFrame:
@@ -125,10 +126,10 @@ GROUP BY event_type
 
 # Timestamp layouts, tried in this order; the first match names the class.
 TIMESTAMP_CLASSES = (
-    ("iso_z", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"),
-    ("iso_fraction_z", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]+Z$"),
-    ("iso_offset", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}$"),
-    ("epoch_digits", r"^[0-9]{9,11}$"),
+    ("iso_z", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"),
+    ("iso_fraction_z", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]+Z\z"),
+    ("iso_offset", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}\z"),
+    ("epoch_digits", r"^[0-9]{9,11}\z"),
 )
 
 
@@ -213,7 +214,8 @@ SELECT landing_dt, count(*) AS rows, count_if(late) AS late_rows,
 def schema_drift_report(spark: SparkSession, lines: DataFrame) -> DataFrame:
     """Top-level fields of landed JSON object lines: lines carrying each,
     lines where it is JSON null, and lines where it is not text."""
-    objs = lines.select(F.try_parse_json(F.regexp_replace("line", r"^\s+|\s+$", "")).alias("v")).where(
+    whole = lines.where(is_json_object(F.regexp_replace("line", r"^\s+|\s+$", "")))
+    objs = whole.select(F.try_parse_json(F.regexp_replace("line", r"^\s+|\s+$", "")).alias("v")).where(
         F.schema_of_variant("v").startswith("OBJECT")
     )
     fields = spark.sql(

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from sessionflow.config import work_root
 from sessionflow.functions.urls import path_or_none
 
-MAX_ROUNDS = 1000
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
@@ -66,9 +65,10 @@ def page_rank(
     # A round reads the previous ranks twice (dangling mass and
     # contributions), so rounds are checkpointed one by one: chaining them
     # lazily would double the plan every round.
-    for i in range(MAX_ROUNDS):
-        new = _checkpointed(step(ranks))
-        if (i + 1) % rounds_per_check == 0:
+    rounds = 0
+    while True:
+        new, rounds = _checkpointed(step(ranks)), rounds + 1
+        if rounds % rounds_per_check == 0:
             delta = (
                 new.join(ranks.withColumnRenamed("pr", "old"), "node")
                 .select(F.sum(F.abs(F.col("pr") - F.col("old"))))
@@ -170,7 +170,7 @@ def purchase_absorption(
             F.col("src").alias("state"), (F.col("direct") + F.coalesce("f", F.lit(0.0))).alias("b")
         )
 
-    for _ in range(MAX_ROUNDS // rounds_per_check):
+    while True:
         prev = b
         for _ in range(rounds_per_check - 1):
             prev = step(prev)

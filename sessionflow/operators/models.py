@@ -12,52 +12,26 @@ import datetime as _dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionflow.config import work_root
-from sessionflow.functions.urls import url_path
 from sessionflow.operators.util import bucketed_running_sums
 
-PREFIX_EVENTS = 3
-
 
 def session_prefix_features(sessionized: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Per session, features from its first three events before its first
-    purchase, and from the same user's earlier sessions only."""
-    w = Window.partitionBy("derived_session_key").orderBy("event_ts", "event_id")
-    first = sessionized.select(
-        "derived_session_key", "event_id", "event_type", "page_url", "event_ts", "minutes_since_prev", "is_new_session"
-    ).withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= PREFIX_EVENTS)
-    cut = first.groupBy("derived_session_key").agg(
-        F.min(F.when(F.col("event_type") == "purchase", F.col("pos"))).alias("fp")
-    )
-    prefix = first.join(cut, "derived_session_key").where(F.col("fp").isNull() | (F.col("pos") < F.col("fp")))
-    path = url_path("page_url")
-
-    def first_is(event_type: str):
-        return F.max(F.when(F.col("pos") == 1, F.col("event_type") == event_type)).cast("int")
-
-    def entry_is(cond):
-        return F.max(F.when(F.col("pos") == 1, cond)).cast("int")
-
-    feats = prefix.groupBy("derived_session_key").agg(
-        F.count(F.lit(1)).alias("n_prefix"),
-        F.count_if(F.col("event_type") == "page_view").alias("n_view"),
-        F.count_if(F.col("event_type") == "click").alias("n_click"),
-        F.count_if(F.col("event_type") == "add_to_cart").alias("n_cart"),
-        F.count_if(path.startswith("/product/")).alias("n_product"),
-        F.count_if(path.isin("/cart", "/checkout")).alias("n_checkout_pages"),
-        F.count_if(path.startswith("/search")).alias("n_search"),
-        F.coalesce(F.max(F.when(F.col("is_new_session") == 0, F.col("minutes_since_prev"))), F.lit(0.0)).alias("max_gap_min"),
-        first_is("page_view").alias("first_view"),
-        first_is("click").alias("first_click"),
-        first_is("add_to_cart").alias("first_cart"),
-        entry_is(path.startswith("/product/")).alias("entry_product"),
-        entry_is(path.startswith("/category/")).alias("entry_category"),
-        entry_is(path.startswith("/search")).alias("entry_search"),
-        entry_is(path == "/home").alias("entry_home"),
-        entry_is(F.col("page_url").contains("utm_source=")).alias("entry_campaign"),
+    """Per session, features from its first event and from the same user's
+    earlier sessions.
+
+    How many events precede the first purchase would tell the label, so no
+    feature depends on it.  A session that starts with a purchase has NULL
+    for all features of its first event."""
+    entry = F.min_by(F.struct("event_type", "page_url"), F.struct("event_ts", "event_id"))
+    first = sessionized.groupBy("derived_session_key").agg(entry.alias("e")).select("derived_session_key", "e.*")
+    feats = first.where("event_type != 'purchase'").select(
+        "derived_session_key",
+        (F.col("event_type") == "add_to_cart").cast("double").alias("first_cart"),
+        F.coalesce(F.col("page_url").contains("utm_source="), F.lit(False)).cast("double").alias("entry_campaign"),
     )
     hist = bucketed_running_sums(
         sessions.withColumn("_day", F.to_date("session_start")),
@@ -74,49 +48,28 @@ def session_prefix_features(sessionized: DataFrame, sessions: DataFrame) -> Data
         "prior_sessions",
         "prior_conversions",
     )
-    out = hist.join(feats, "derived_session_key", "left").fillna(0)
+    out = hist.join(feats, "derived_session_key", "left")
     return out.withColumns(
         {
-            "prefix_0": (F.col("n_prefix") == 0).cast("int"),
-            "prefix_1": (F.col("n_prefix") == 1).cast("int"),
-            "prefix_2": (F.col("n_prefix") == 2).cast("int"),
-            "has_cart": (F.col("n_cart") > 0).cast("int"),
             "log_prior_sessions": F.log1p("prior_sessions"),
             "prior_rate": F.col("prior_conversions") / F.greatest(F.col("prior_sessions"), F.lit(1)),
             # Conversion rate of earlier sessions shrunk towards a typical
             # rate, so users with little history are not extreme.
             "prior_rate_smoothed": (F.col("prior_conversions") + F.lit(1.0)) / (F.col("prior_sessions") + F.lit(5.0)),
             "has_history": (F.col("prior_sessions") > 0).cast("int"),
-            "log_gap": F.log1p("max_gap_min"),
         }
     )
 
 
+ENTRY_FEATURES = ["first_cart", "entry_campaign"]
 SESSION_FEATURES = [
-    "prefix_0",
-    "prefix_1",
-    "prefix_2",
-    "has_cart",
+    *ENTRY_FEATURES,
     "prior_rate",
     "prior_rate_smoothed",
     "has_history",
-    "log_gap",
-    "first_view",
-    "first_click",
-    "first_cart",
-    "entry_product",
-    "entry_category",
-    "entry_search",
-    "entry_home",
-    "entry_campaign",
-    "n_prefix",
-    "n_view",
-    "n_click",
-    "n_cart",
-    "n_product",
-    "n_checkout_pages",
-    "n_search",
-    "max_gap_min",
+    "log_prior_sessions",
+    "prior_sessions",
+    "prior_conversions",
     "start_hour",
     "start_weekday",
 ]
@@ -160,6 +113,9 @@ def session_conversion_model(
     # in the shared checkpoint folder, which also cuts their long lineage.
     data = data.checkpoint(eager=True)
     day = F.to_date(F.lit(first_scored_day))
+    # Unknown first events count as the average one of the training sessions.
+    means = data.where(F.col("dt") < day).agg(*(F.mean(c).alias(c) for c in ENTRY_FEATURES)).first().asDict()
+    data = data.fillna({c: means[c] or 0.0 for c in ENTRY_FEATURES})
     model = _logistic(SESSION_FEATURES, "label").fit(data.where(F.col("dt") < day))
     scored = data.where(F.col("dt") >= day)
     return scored.select("derived_session_key", probability(model, SESSION_FEATURES).alias("p_convert"))

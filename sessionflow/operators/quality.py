@@ -148,7 +148,7 @@ def raise_on_failures(sessions: DataFrame, daily: DataFrame, fatal: Iterable[str
         raise QualityGateError("data quality checks failed: " + msg)
 
 
-BAD_KEY_PATTERN = "^(.*)_([1-9][0-9]*)$"
+BAD_KEY_PATTERN = r"(?s)^(.*)_([1-9][0-9]*)\z"
 
 
 def check_session_consistency(sessions: DataFrame, gap_seconds: int = 1800) -> DataFrame:
@@ -239,10 +239,6 @@ SELECT * FROM j WHERE stored_sessions IS DISTINCT FROM derived_sessions
 """)
 
 
-def stored_sessions_columns(df: DataFrame) -> DataFrame:
-    return df.select(*schemas.SESSION_COLUMNS)
-
-
 CHECK_SESSION_CONSISTENCY_SQL = """
 WITH s AS (
   SELECT *, lag(session_end) OVER (PARTITION BY user_id ORDER BY session_start, derived_session_key) AS prev_end

@@ -77,11 +77,3 @@ SITE_PAGE = T.StructType(
         T.StructField("listed_at", T.TimestampType()),
     ]
 )
-
-CHECK_REPORT = T.StructType(
-    [
-        T.StructField("check_name", T.StringType()),
-        T.StructField("violations", T.LongType()),
-        T.StructField("passed", T.BooleanType()),
-    ]
-)

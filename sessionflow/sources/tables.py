@@ -6,8 +6,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sessionflow import schemas
 
@@ -37,12 +35,3 @@ def read_wh_sessions(spark: SparkSession, root: str) -> DataFrame:
 def read_wh_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
     """The warehouse copy of the daily metrics table, as stored."""
     return spark.read.schema(schemas.DAILY_METRICS).parquet(table_path(root, "wh_daily_metrics"))
-
-
-def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select and cast ``df`` to ``schema``'s columns, in its order."""
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -94,12 +94,17 @@ def read_table(
     bounds."""
     if isinstance(target, CatalogTarget):
         return spark.table(target.name(table))
-    reader = spark.read.format("jdbc").options(**target.options())
+
+    def reader() -> DataFrameReader:
+        # A reader keeps its options, and "query" excludes "dbtable": each read takes a new one.
+        return spark.read.format("jdbc").options(**target.options())
+
     if split_column is None:
-        return reader.option("dbtable", table).load()
+        return reader().option("dbtable", table).load()
     if lower is None or upper is None:
         b = (
-            reader.option(
+            reader()
+            .option(
                 "query", f"SELECT MIN({split_column}) AS lo, MAX({split_column}) AS hi FROM {table}"
             )
             .load()
@@ -108,9 +113,10 @@ def read_table(
         lower = b["lo"] if lower is None else lower
         upper = b["hi"] if upper is None else upper
     if lower is None or upper is None or lower == upper:
-        return reader.option("dbtable", table).load()
+        return reader().option("dbtable", table).load()
     return (
-        reader.option("dbtable", table)
+        reader()
+        .option("dbtable", table)
         .option("partitionColumn", split_column)
         .option("lowerBound", str(lower))
         .option("upperBound", str(upper))

@@ -81,3 +81,25 @@ def test_gate_names_every_failure(spark):
         quality.raise_on_failures(s, d)
     msg = str(err.value)
     assert "unique_session_key" in msg and "2025-01-01" in msg and "positive_dau" in msg
+
+
+def test_only_whole_single_json_objects_are_read(spark):
+    from sessionflow.sources.landing import malformed_lines, parse_landing_lines
+
+    # Made-up landing lines, most of them deliberately malformed.
+    lines = [
+        '{"event_id": "a", "timestamp": 1741000000.50, "client": {"os": "x"}}',
+        ' {"event_id": "b", "timestamp": "1.50", "user_id": null}\r',
+        '{"event_id": "c"} junk',
+        '{"event_id": "d"}{"event_id": "e"}',
+        '{"event_id": "f"}, {"event_id": "g"}',
+        "{'event_id': 'h'}",
+        "",
+        "null",
+        "[]",
+        "{broken",
+    ]
+    df = spark.createDataFrame([("raw/dt=2025-03-03/hour=01/x.json", i, t) for i, t in enumerate(lines)], "landing_path string, line_no int, line string")
+    got = {r["event_id"]: r["timestamp"] for r in parse_landing_lines(df).collect()}
+    assert got == {"a": "1741000000.50", "b": "1.50"}
+    assert df.select(malformed_lines(df)).first()[0] == 8

@@ -3,6 +3,8 @@ ranking (area under the ROC curve) and calibration of the mean."""
 
 import pandas as pd
 
+from pyspark.sql import functions as F
+
 from sessionflow.operators import cleaning, models, sessions
 from sessionflow.sources import tables
 
@@ -30,3 +32,16 @@ def test_propensity_scores_every_active_user(spark, data_dir):
     active = clean.where(clean.dt <= cutoff).select("user_id").distinct().count()
     assert out.count() == active
     assert out.where("p_purchase_7d < 0 OR p_purchase_7d > 1").count() == 0
+
+
+def test_sessions_starting_with_a_purchase_look_average(spark):
+    """What the model sees of a first event never tells that it was a purchase."""
+    # Made-up visits: one starts with a purchase, one purchases second.
+    rows = [("a_1", "a", "1", "purchase", 0), ("b_1", "b", "2", "add_to_cart", 0), ("b_1", "b", "3", "purchase", 9), ("c_1", "c", "4", "click", 0)]
+    events = spark.createDataFrame(rows, "derived_session_key string, user_id string, event_id string, event_type string, s long").selectExpr(
+        "*", "timestamp_seconds(1741000000 + s) AS event_ts", "'/home' AS page_url"
+    )
+    s = events.groupBy("derived_session_key", "user_id").agg(F.min("event_ts").alias("session_start"), F.max((F.col("event_type") == "purchase").cast("int")).alias("converted"))
+    found = {r["derived_session_key"]: r for r in models.session_prefix_features(events, s.withColumn("dt", F.to_date("session_start"))).collect()}
+    assert all(found["a_1"][c] is None for c in models.ENTRY_FEATURES)
+    assert found["b_1"]["first_cart"] == 1 and found["c_1"]["first_cart"] == 0

@@ -83,7 +83,8 @@ def test_random_inputs(spark, rows, width):
     staged = sessions.session_rollup(sz, with_stages=True)
     assert (staged.agg(F.sum("num_events")).first()[0] or 0) == clean.count()
     flags = metrics.daily_funnel(staged)
-    long_form = metrics.daily_funnel_from_stages(
-        sessions.join_session_stages(staged, sessions.session_stages(sz))
-    )
-    assert flags.exceptAll(long_form).count() == 0 and long_form.exceptAll(flags).count() == 0
+    stages = sessions.join_session_stages(staged, sessions.session_stages(sz))
+    counted = {(r["dt"], r["event_type"]): r["count"] for r in stages.groupBy("dt", "event_type").count().collect()}
+    for row in flags.collect():
+        for stage in ("page_view", "click", "add_to_cart", "purchase"):
+            assert row[f"sessions_with_{stage}"] == counted.get((row["dt"], stage), 0)

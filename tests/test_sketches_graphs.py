@@ -117,3 +117,12 @@ def test_sampled_metrics_are_a_fixed_user_sample(spark, data_dir):
     for r in a.collect():
         assert r["sampled_users"] <= exact[r["dt"]]
         assert r["est_dau"] == 10 * r["sampled_users"] and r["est_sessions"] % 10 == 0
+
+
+def test_components_of_long_chains(spark):
+    from sessionflow.operators.graphs import connected_components
+
+    chain = spark.range(300).selectExpr("id AS src", "id + 1 AS dst")
+    other = spark.createDataFrame([(1000, 1001), (1001, 1001), (1002, 1000), (1000, 1001), (None, 5)], "src long, dst long")
+    got = {r["node"]: r["component"] for r in connected_components(spark, chain.unionByName(other)).collect()}
+    assert got == dict.fromkeys(range(301), 0) | dict.fromkeys((1000, 1001, 1002), 1000)
