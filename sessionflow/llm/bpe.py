@@ -26,7 +26,7 @@ SHORT_WORD = 128
 NO_RANK = 1 << 60
 
 # Unicode's White_Space characters.
-WHITE_SPACE = r"\t-\r \x85\xa0  -     　"
+WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Control characters that Python splits at although they are not White_Space.
 ODD_SEPARATORS = regex.compile("[\x1c-\x1f]")
 CHUNK = regex.compile(rf"[^{WHITE_SPACE}]+")
