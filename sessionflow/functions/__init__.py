@@ -9,7 +9,7 @@ from sessionflow.functions.events import (
     session_duration,
     session_key,
 )
-from sessionflow.functions.urls import query_param, search_term, url_path, utm_source
+from sessionflow.functions.urls import query_param, search_term, search_text, url_path, utm_source
 
 __all__ = [
     "conversion_rate",
@@ -19,6 +19,7 @@ __all__ = [
     "parse_event_time",
     "query_param",
     "search_term",
+    "search_text",
     "session_duration",
     "session_key",
     "url_path",

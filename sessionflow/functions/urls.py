@@ -50,13 +50,15 @@ def _nfc(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: unicodedata.normalize("NFC", t) if isinstance(t, str) else t)
 
 
-def search_term(url: str | Column) -> Column:
-    """Normalized site-search term of a '/search?' URL: the first ``q=``
-    value, Unicode NFC, lower-cased, trimmed, white-space runs made one
-    space.  NULL when the URL is no search or the term is empty."""
+def search_text(url: str | Column) -> Column:
+    """The first ``q=`` value of a '/search?' URL as written, NULL for others."""
     u = _col(url)
-    raw = F.when(u.startswith("/search?"), query_param(u, "q"))
-    # NFC needs Python; only text with non-ASCII characters goes there.
-    nfc = F.when(raw.rlike("[^\\x00-\\x7F]"), _nfc(raw)).otherwise(raw)
-    term = F.trim(F.regexp_replace(F.lower(nfc), "\\s+", " "))
+    return F.when(u.startswith("/search?"), query_param(u, "q"))
+
+
+def search_term(text: str | Column) -> Column:
+    """Search text in Unicode NFC, lower-cased, trimmed, white-space runs made
+    one space; NULL when nothing is left.  NFC takes every row through Python,
+    so apply this to distinct texts, not to events."""
+    term = F.trim(F.regexp_replace(F.lower(_nfc(_col(text))), "\\s+", " "))
     return F.when(term != "", term)

@@ -28,7 +28,9 @@ from sessionflow.operators import (
 from sessionflow.operators.cleaning import clean_events
 from sessionflow.operators.maintenance import upsert_sessions
 from sessionflow.plans.jobs import (
+    EVENT_STORE,
     apply_landing_batch,
+    build_event_store,
     clean_stage,
     gold_paths,
     load_stage,
@@ -37,6 +39,7 @@ from sessionflow.plans.jobs import (
 )
 from sessionflow.sources import tables, zones
 from sessionflow.sources.landing import parse_landing_lines, read_landing_json, read_raw_json, write_landing_json
+from sessionflow.sources.versions import Change, VersionedStore
 from sessionflow.sources.warehouse import CatalogTarget, loaded_counts
 
 
@@ -53,6 +56,17 @@ def _sessionized(clean: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return sessions.sessionize(clean, carry=carry)
 
 
+def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once and reread, for reports that use it several times."""
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _stored_sessionized(spark: SparkSession, root: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    return _stored(spark, _sessionized(_clean(spark, root), carry), "sessionized")
+
+
 def _sessions(sz: DataFrame, **kw) -> DataFrame:
     return sessions.session_rollup(sz, **kw)
 
@@ -73,7 +87,10 @@ def parse_event_time(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_invalid_events(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.quarantine(_raw(spark, root))
+    """Write the rows that cleaning drops to a zone of their own, by reason."""
+    path = fresh_dir(spark, "quarantine")
+    zones.write_partitioned(cleaning.quarantine(_raw(spark, root)), path, ["reason"])
+    return zones.read_quarantine(spark, path)
 
 
 def row_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -87,19 +104,21 @@ def row_audit(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("reason") == cleaning.REASON_TIME).alias("rows_bad_time"),
         F.count_if(F.col("reason").isNull()).alias("rows_valid"),
     )
-    clean = clean_events(raw)
-    kept = clean.select(F.count(F.lit(1))).scalar()
-    users = clean.select(F.count_distinct("user_id")).scalar()
-    n_sessions = _sessionized(clean).select(F.coalesce(F.sum("is_new_session"), F.lit(0))).scalar()
-    return counts.select(
+    derived = _sessionized(clean_events(raw)).agg(
+        F.count(F.lit(1)).alias("rows_kept"),
+        F.count_distinct("user_id").alias("users"),
+        F.coalesce(F.sum("is_new_session"), F.lit(0)).cast("bigint").alias("sessions"),
+    )
+    totals = derived.select(F.struct("rows_kept", "users", "sessions")).scalar()
+    return counts.withColumn("derived", totals).select("*", "derived.*").select(
         "rows_read",
         "rows_missing_field",
         "rows_bad_type",
         "rows_bad_time",
-        (F.col("rows_valid") - kept).alias("rows_duplicate"),
-        kept.alias("rows_kept"),
-        users.alias("users"),
-        n_sessions.cast("bigint").alias("sessions"),
+        (F.col("rows_valid") - F.col("rows_kept")).alias("rows_duplicate"),
+        "rows_kept",
+        "users",
+        "sessions",
     )
 
 
@@ -124,7 +143,7 @@ def session_stages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_session_stages(spark: SparkSession, root: str) -> DataFrame:
-    sz = _sessionized(_clean(spark, root))
+    sz = _stored_sessionized(spark, root)
     return sessions.join_session_stages(_sessions(sz), sessions.session_stages(sz))
 
 
@@ -206,7 +225,7 @@ def page_transitions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def entry_exit_pages(spark: SparkSession, root: str) -> DataFrame:
-    sz = _sessionized(_clean(spark, root))
+    sz = _stored_sessionized(spark, root)
     return pages.entry_exit_pages(sz, _sessions(sz, with_ends=True))
 
 
@@ -219,12 +238,12 @@ def conversion_by_utm_source(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_funnel(spark: SparkSession, root: str) -> DataFrame:
-    sz = _sessionized(_clean(spark, root))
+    sz = _stored_sessionized(spark, root)
     return pages.category_funnel(sz, _sessions(sz), tables.read_site_pages(spark, root))
 
 
 def product_conversion(spark: SparkSession, root: str) -> DataFrame:
-    sz = _sessionized(_clean(spark, root))
+    sz = _stored_sessionized(spark, root)
     return pages.product_conversion(sz, _sessions(sz), tables.read_site_pages(spark, root))
 
 
@@ -237,12 +256,12 @@ def unviewed_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_entry_paths(spark: SparkSession, root: str) -> DataFrame:
-    sz = _sessionized(_clean(spark, root))
+    sz = _stored_sessionized(spark, root)
     return pages.top_entry_paths(sz, _sessions(sz))
 
 
 def ordered_funnel(spark: SparkSession, root: str) -> DataFrame:
-    sz = _sessionized(_clean(spark, root))
+    sz = _stored_sessionized(spark, root)
     return funnels.ordered_funnel(sz, _sessions(sz))
 
 
@@ -251,7 +270,7 @@ def cart_abandonment_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def time_to_purchase(spark: SparkSession, root: str) -> DataFrame:
-    sz = _sessionized(_clean(spark, root))
+    sz = _stored_sessionized(spark, root)
     return funnels.time_to_purchase(sz, _sessions(sz))
 
 
@@ -260,7 +279,7 @@ def session_duration_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 
 def client_session_mismatch(spark: SparkSession, root: str) -> DataFrame:
-    sz = _sessionized(_clean(spark, root))
+    sz = _stored_sessionized(spark, root)
     return funnels.client_session_mismatch(sz, _sessions(sz))
 
 
@@ -422,19 +441,14 @@ def overwrite_partitions(spark: SparkSession, root: str, dates: tuple[str, ...]
 
 
 def incremental_session_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Store the warehouse sessions by dt, merge freshly derived sessions
-    into the changed partitions only, and read the table back."""
+    """Store the warehouse sessions by date, merge freshly derived sessions
+    into the dates that change, and read the table back."""
     pin_utc(spark)
-    path = fresh_dir(spark, "sessions")
-    zones.write_partitioned(tables.read_wh_sessions(spark, root), path, ["dt"])
-    batch = _sessions(_sessionized(_clean(spark, root))).select(*schemas.SESSION_COLUMNS)
-    for _ in range(2):
-        target = zones.read_sessions(spark, path)
-        merged, _changed = upsert_sessions(target, batch)
-        staged = fresh_dir(spark, "merge")
-        merged.write.parquet(staged)
-        zones.write_partitioned(zones.read_sessions(spark, staged), path, ["dt"], dynamic=True)
-    return zones.read_sessions(spark, path)
+    store = VersionedStore.create(spark, fresh_dir(spark, "sessions"), {"sessions": EVENT_STORE["sessions"]})
+    store.replace({"sessions": tables.read_wh_sessions(spark, root)})
+    batch = _stored(spark, session_rollup(spark, root), "batch")
+    store.commit({"sessions": Change(*upsert_sessions(store.read("sessions"), batch))})
+    return store.read("sessions")
 
 
 def incremental_daily_recompute(spark: SparkSession, root: str, landing_day: str | None = None) -> DataFrame:
@@ -443,10 +457,8 @@ def incremental_daily_recompute(spark: SparkSession, root: str, landing_day: str
     that day's rows incrementally; returns the new and changed daily rows."""
     raw = _raw(spark, root)
     day = F.lit(landing_day) if landing_day else raw.select(F.max("landing_dt")).scalar()
-    silver, gold = fresh_dir(spark, "silver"), fresh_dir(spark, "gold")
-    clean_stage(spark, raw.where(F.col("landing_dt") < day), silver)
-    sessionize_stage(spark, silver, gold, daily_by_date=True)
-    return apply_landing_batch(spark, raw.where(F.col("landing_dt") == day), silver, gold)
+    store = build_event_store(spark, raw.where(F.col("landing_dt") < day), fresh_dir(spark, "events"))
+    return apply_landing_batch(spark, raw.where(F.col("landing_dt") == day), store)
 
 
 # Graphs and models ---------------------------------------------------------------
@@ -461,12 +473,12 @@ def user_identity_stitching(spark: SparkSession, root: str) -> DataFrame:
 
 
 def purchase_absorption_probability(spark: SparkSession, root: str) -> DataFrame:
-    sz = _sessionized(_clean(spark, root), carry=("page_url", "event_type"))
+    sz = _stored_sessionized(spark, root, carry=("page_url", "event_type"))
     return graphs.purchase_absorption(spark, sz, _sessions(sz, with_ends=True))
 
 
 def session_conversion_model(spark: SparkSession, root: str) -> DataFrame:
-    sz = _sessionized(_clean(spark, root))
+    sz = _stored_sessionized(spark, root)
     return models.session_conversion_model(sz, _sessions(sz))
 
 

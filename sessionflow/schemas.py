@@ -13,6 +13,9 @@ RAW_EVENT_LANDED = T.StructType(
     RAW_EVENT.fields + [T.StructField(c, T.StringType()) for c in LANDING_FIELDS]
 )
 
+# Raw rows that cleaning drops, with the first rule they fail.
+QUARANTINED = T.StructType(RAW_EVENT_LANDED.fields + [T.StructField("reason", T.StringType())])
+
 LANDING_LINE = T.StructType(
     [
         T.StructField("landing_path", T.StringType()),

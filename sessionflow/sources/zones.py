@@ -49,3 +49,8 @@ def read_sessions(spark: SparkSession, path: str) -> DataFrame:
 
 def read_daily(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.DAILY_METRICS).parquet(path).select(*schemas.DAILY_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Raw rows that cleaning dropped, with the reason from their folder."""
+    return spark.read.schema(schemas.QUARANTINED).parquet(path).select(*schemas.QUARANTINED.names)
