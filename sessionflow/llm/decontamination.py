@@ -56,7 +56,8 @@ def item_words(items: DataFrame, key: str, text: str) -> DataFrame:
 def build_index(docs: DataFrame, terms: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The ``position`` of each word listed in ``terms`` (``term``, ``word``).
 
-    ``doc`` tells texts apart, also those that share a key or have none.  The
+    ``doc`` tells texts apart, also those that share a key or have none; rows
+    equal in both share it, and list each position as often as they occur.  The
     mark ``END`` stands after each text's last word, so every text has a row."""
     split = docs.select(F.col(key).alias("key"), F.xxhash64(key, text).alias("doc"), _words(text).alias("words"))
     places = split.select(
@@ -96,7 +97,8 @@ def find_passages(index: DataFrame, slots: DataFrame) -> DataFrame:
 
     expected = found.join(slots, "item").withColumn("position", F.col("shift") + F.col("slot"))
     in_found = places.join(found.select("doc").distinct(), "doc", "left_semi")
-    return expected.join(in_found, ["doc", "term", "position"]).select("doc", "item", "item_id", "shift", "slot", "n_words")
+    # Repeated rows list a position more than once.
+    return expected.join(in_found, ["doc", "term", "position"]).select("doc", "item", "item_id", "shift", "slot", "n_words").distinct()
 
 
 def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id", item_text: str = "text") -> DataFrame:
@@ -106,6 +108,11 @@ def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
 
     Null texts have no words.  Items without words are never found; items that
     share an id count once, those without one mark words but are not listed."""
+    return _judged(docs, items, key, text, item_key, item_text).drop("_doc")
+
+
+def _judged(docs: DataFrame, items: DataFrame, key: str, text: str, item_key: str = "item_id", item_text: str = "text") -> DataFrame:
+    """As ``contamination``, with the index's ``doc`` as ``_doc``."""
     spark = docs.sparkSession
     slots = stored(item_words(items, item_key, item_text), "items")
     terms = slots.select("word").distinct().unionByName(spark.range(1).select(F.lit(END).alias("word")))
@@ -134,10 +141,11 @@ def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
         F.coalesce("item_ids", none).alias("item_ids"),
         (F.coalesce("n_hit", F.lit(0)) > 0).alias("contaminated"),
         F.coalesce("near_item_ids", none).alias("near_item_ids"),
+        F.col("doc").alias("_doc"),
     )
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` without an exact phrase of an item."""
-    hit = stored(contamination(docs, items, key, text).where("contaminated").select(key).distinct(), "contaminated")
-    return docs.join(hit, key, "left_anti").select(docs.columns)
+    hit = stored(_judged(docs, items, key, text).where("contaminated").select("_doc").distinct(), "contaminated")
+    return docs.withColumn("_doc", F.xxhash64(key, text)).join(hit, "_doc", "left_anti").select(docs.columns)
