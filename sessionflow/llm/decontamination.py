@@ -1,9 +1,9 @@
 """Test-set passages in training text, found with a positional inverted index.
 
 The index stores, for every word that a test item uses, where it stands in which
-document.  A window of an item is looked up from its rarest words: their lists of
-positions, shifted by the words' places in the item, are intersected, and only
-where both stand in place are the other words' lists read.  The result has exact
+document.  A window of an item is looked up from pairs of its rarest words: their
+lists of positions, shifted by the words' places in the item, are intersected, and
+only where both of a pair stand in place are the other words' lists read.  The result has exact
 phrases and, as proximity matches, windows with most of their words in place.
 
 Everything here is DataFrame expressions.  The index and the small tables made
@@ -19,6 +19,7 @@ from sessionflow.llm.storage import stored
 
 PHRASE = 10  # words in a window; a shorter item is one window
 NEAR = 8  # words of a window in place that make a proximity match
+RARE = PHRASE - NEAR + 2  # of so many words of a near match, two at least are in place
 # Characters between words: ASCII but for letters and digits.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 END = "#"  # never a word
@@ -69,21 +70,24 @@ def build_index(docs: DataFrame, terms: DataFrame, key: str = "doc_id", text: st
 def find_passages(index: DataFrame, slots: DataFrame) -> DataFrame:
     """Words of items found in place: ``doc``, ``item``, ``item_id``, ``shift``
     (position of the item's first word), ``slot`` and ``n_words`` of the item,
-    for every document with both rarest words of a window in place.
+    for every document with two of the ``RARE`` rarest words of a window in place.
 
     ``slots`` has the items' words by ``term``."""
     places = index.where("term != 0").select("doc", "term", "position")
     rarity = stored(places.groupBy("term").agg(F.count(F.lit(1)).alias("places")), "rarity")
     slots = stored(slots.join(rarity, "term", "left").fillna(0, ["places"]), "slots")
 
-    # Each window's two rarest words; a window with a word the corpus lacks cannot occur as a whole,
+    # Each window's rarest words; a window with a word the corpus lacks cannot occur as a whole,
     # but may nearly: its rarest words are taken among those that occur.
     size = F.least("n_words", F.lit(PHRASE))
     starts = slots.where(F.col("slot") <= F.col("n_words") - size).select("item", F.col("slot").alias("start"))
     window = starts.join(slots.where("places > 0"), "item").where(F.col("slot").between(F.col("start"), F.col("start") + size - 1))
     ranked = window.withColumn("rank", F.row_number().over(Window.partitionBy("item", "start").orderBy("places", "slot")))
-    rare = {n: ranked.where(F.col("rank") == n).select("item", "start", F.col("slot").alias(f"slot{n}"), F.col("term").alias(f"term{n}")) for n in (1, 2)}
-    seeds = rare[1].join(rare[2], ["item", "start"], "left").drop("start").distinct()
+    rare = stored(ranked.where(F.col("rank") <= RARE).select("item", "start", "rank", "slot", "term"), "rare")
+    one, other = (rare.select("item", "start", *(F.col(c).alias(f"{c}{n}") for c in ("rank", "slot", "term"))) for n in (1, 2))
+    pairs = one.join(other, ["item", "start"]).where("rank1 < rank2")
+    single = one.join(other.where("rank2 = 2"), ["item", "start"], "left_anti").withColumns({c: F.lit(None).cast(t) for c, t in (("slot2", "int"), ("term2", "long"))})
+    seeds = pairs.select(single.drop("rank1", "start").columns).unionByName(single.drop("rank1", "start")).distinct()
     seeds = stored(seeds, "seeds")
 
     lists = stored(places.join(seeds.select(F.explode(F.array("term1", "term2")).alias("term")).distinct(), "term"), "lists")
