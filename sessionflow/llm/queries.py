@@ -8,10 +8,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionflow.llm import bpe, decontamination, html_text, language_model, near_duplicates, quality_model, quality_rules, repeated_passages, secret_scan, toxicity
+from sessionflow.llm import bpe, collocations, decontamination, html_text, language_model, near_duplicates, quality_model, quality_rules, repeated_passages, secret_scan, shard_ring, token_alignment, toxicity
 from sessionflow.sources.tables import table_path
 
 WORD_BPE_FILE = "word_bpe_49k.json"
+BYTE_RANK_FILE = "byte_bpe_50k.tiktoken"
+PIECE_FILE = "piece_bpe_32k.model"
 
 
 def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -85,3 +87,22 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
     return scored.select(
         "doc_id", _held_out(7, 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def document_shards(spark: SparkSession, root: str, shards: int = 16) -> DataFrame:
+    """Every document's shard, with numbers of documents at most one apart, and its slot there."""
+    placed = shard_ring.assign_shards(_read(spark, root, "documents"), shards)
+    return placed.select("*", F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def language_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest collocations of every language in the documents."""
+    return collocations.collocations(_read(spark, root, "documents"))
+
+
+def aligned_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level BPE and a SentencePiece model match in every document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, BYTE_RANK_FILE), encoding="ascii") as ranks, open(os.path.join(folder, PIECE_FILE), "rb") as pieces:
+        found = token_alignment.align_tokens(_read(spark, root, "documents"), ranks.read(), pieces.read(), digests=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
