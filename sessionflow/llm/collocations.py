@@ -7,9 +7,10 @@ hashes, whose size does not depend on the corpus.  A second pass counts every
 phrase in the bitmap exactly, by its own words, over all shards; a phrase that only
 shares a candidate's bit is counted too and drops out by its count.
 
-The support is a number of occurrences.  When the corpus has more shards than that,
-one occurrence makes a phrase locally frequent, and the second pass counts them all:
-raise the support along with the corpus to keep the first pass selective."""
+Words and pairs come first.  Longer phrases then only count where each two of their
+neighbouring words are a frequent pair.  This keeps the work in proportion to the text
+even in a corpus of more shards than the support, where one occurrence makes a phrase
+locally frequent."""
 
 from __future__ import annotations
 
@@ -38,67 +39,91 @@ _WORD &= ~_STOPS
 
 
 class Shard(NamedTuple):
-    """Words of many texts: all bytes, each word's first byte and end, the language
-    of each word, and for every phrase length the first word and hash of each phrase."""
+    """Words of many texts: all bytes, and for each word its first byte and end, its
+    hash, its language and the number of the piece it stands in; bytes by language."""
 
     data: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    hashes: np.ndarray
     lang: np.ndarray
-    phrases: list[tuple[np.ndarray, np.ndarray]]
-    sizes: np.ndarray  # bytes of text by language
+    piece: np.ndarray
+    sizes: np.ndarray
 
+    def phrases(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """First word and hash of every run of ``n`` words within one piece."""
+        size = max(len(self.hashes) - n + 1, 0)
+        at = np.flatnonzero(self.piece[:size] == self.piece[n - 1 :][:size]).astype(np.int32)
+        h = mix(self.hashes[at] + self.lang[at].astype(np.uint64))
+        for k in range(1, n):
+            h = mix(h + self.hashes[at + k])
+        return at, h
 
-def _shards(batches: Iterator[pa.RecordBatch], langs: list[str], longest: int, shard_bytes: int) -> Iterator[Shard]:
+
+def _shards(batches: Iterator[pa.RecordBatch], langs: list[str], shard_bytes: int) -> Iterator[Shard]:
     """Shards of ``shard_bytes`` or a little more from batches of (lang, text)."""
-    held: list[tuple] = []
-    sizes = np.zeros(len(langs), np.int64)
     code = {name: i for i, name in enumerate(langs)}
-    n_bytes = n_words = 0
-
-    def shard() -> Shard:
-        data, starts, ends, lang, *found = zip(*held, strict=True)
-        phrases = [tuple(map(np.concatenate, zip(*of, strict=True))) for of in found]
-        return Shard(*map(np.concatenate, (data, starts, ends, lang)), phrases, sizes)
-
+    held: list[tuple[np.ndarray, ...]] = []
+    sizes = np.zeros(len(langs), np.int64)
+    n_bytes = n_pieces = 0
     for batch in batches:
-        row_lang = np.array([code[name] for name in batch.column(0).to_pylist()], np.int64)
+        row_lang = np.array([code[name] for name in batch.column(0).to_pylist()], np.int32)
         for first, end, texts in chunks(batch.column(1), _WORD, lower=True):
             of = row_lang[first:end]
             np.add.at(sizes, of, np.diff(texts.offsets))
-            lang = of[texts.text_of_word]
-            stops = np.cumsum(_STOPS[texts.data])[texts.starts]
-            found = []
-            for n in range(1, longest + 1):
-                at, h = texts.windows(n)
-                whole = stops[at] == stops[at + n - 1]
-                at, h = at[whole], h[whole]
-                found.append((at + n_words, mix(h + lang[at].astype(np.uint64))))
-            held.append((texts.data, texts.starts + n_bytes, texts.ends + n_bytes, lang, *found))
+            piece = np.cumsum(_STOPS[texts.data], dtype=np.int32)[texts.starts] + texts.text_of_word + n_pieces
+            spans = ((p + n_bytes).astype(np.int32) for p in (texts.starts, texts.ends))
+            held.append((texts.data, *spans, texts.hashes, of[texts.text_of_word], piece.astype(np.int32)))
             n_bytes += len(texts.data)
-            n_words += len(lang)
+            n_pieces += len(texts.data) + len(texts)
             if n_bytes >= shard_bytes:
-                yield shard()
-                held, n_bytes, n_words = [], 0, 0
-                sizes = np.zeros(len(langs), np.int64)
+                yield _joined(held, sizes)
+                sizes, n_bytes, n_pieces = np.zeros(len(langs), np.int64), 0, 0
     if held:
-        yield shard()
+        yield _joined(held, sizes)
+
+
+def _joined(held: list[tuple[np.ndarray, ...]], sizes: np.ndarray) -> Shard:
+    """The shard of all held words, which are then let go."""
+    columns = [*zip(*held, strict=True)]
+    held.clear()
+    return Shard(*(np.concatenate(columns.pop(0)) for _ in range(len(columns))), sizes)
 
 
 def _bit(h: np.ndarray) -> np.ndarray:
     return (h >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
-def _local_candidates(langs: list[str], totals: np.ndarray, support: int, longest: int, shard_bytes: int) -> Callable:
+def _marked(bitmap: Broadcast, h: np.ndarray) -> np.ndarray:
+    """Whether the bitmap has each hash's bit."""
+    bit = _bit(h)
+    return np.frombuffer(bitmap.value, np.uint8)[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 > 0
+
+
+def _phrases(shard: Shard, lengths: range, pairs: Broadcast | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Length, first words and hashes of the shard's phrases made of marked ``pairs``."""
+    linked = np.ones(len(shard.hashes), bool)
+    if pairs:
+        at, h = shard.phrases(2)
+        linked[:] = False
+        linked[at] = _marked(pairs, h)
+    for n in lengths:
+        at, h = shard.phrases(n)
+        whole = np.ones(len(at), bool)
+        for k in range(n - 1):
+            whole &= linked[at + k]
+        yield n, at[whole], h[whole]
+
+
+def _local_candidates(langs: list[str], totals: np.ndarray, support: int, lengths: range, pairs: Broadcast | None, shard_bytes: int) -> Callable:
     """Bits of every phrase that is frequent within a shard."""
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches, langs, longest, shard_bytes):
+        for shard in _shards(batches, langs, shard_bytes):
             least = support * (shard.sizes / totals) * (1 - 1e-9)  # a little low, against rounding
-            for at, h in shard.phrases:
-                _, first, n = np.unique(h, return_index=True, return_counts=True)
-                frequent = n >= least[shard.lang[at[first]]]
-                yield pa.RecordBatch.from_arrays([pa.array(_bit(h[first[frequent]]))], ["bit"])
+            for _, at, h in _phrases(shard, lengths, pairs):
+                h, first, n = np.unique(h, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(_bit(h[n >= least[shard.lang[at[first]]]]))], ["bit"])
 
     return mine
 
@@ -117,56 +142,63 @@ def _phrase_texts(shard: Shard, at: np.ndarray, n: int) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data[keep]))
 
 
-def _exact_counts(langs: list[str], bitmap: Broadcast, longest: int, shard_bytes: int) -> Callable:
-    """Counts of the candidates in each shard, and of all words (with a null phrase)."""
+def _exact_counts(langs: list[str], candidates: Broadcast, lengths: range, pairs: Broadcast | None, shard_bytes: int) -> Callable:
+    """Counts of the candidates in each shard, and with single words the number of all
+    words (with a null phrase)."""
     names = pa.array(langs, pa.string())
 
+    def batch(lang: pa.Array, size: int, phrase: pa.Array, bit: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        columns = [lang, pa.array(np.full(len(n), size)), phrase, pa.array(bit), pa.array(n.astype(np.int64))]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "size", "phrase", "bit", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.frombuffer(bitmap.value, np.uint8)
-        for shard in _shards(batches, langs, longest, shard_bytes):
-            words = np.bincount(shard.lang, minlength=len(langs))
-            yield _batch(names, pa.nulls(len(langs), pa.string()), words)
-            for n, (at, h) in enumerate(shard.phrases, 1):
-                bit = _bit(h)
-                hit = (wanted[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0
+        for shard in _shards(batches, langs, shard_bytes):
+            if 1 in lengths:
+                none = np.zeros(len(langs), np.int64)
+                yield batch(names, 0, pa.nulls(len(langs), pa.string()), none, np.bincount(shard.lang, minlength=len(langs)))
+            for size, at, h in _phrases(shard, lengths, pairs):
+                hit = _marked(candidates, h)
                 at = at[hit]
-                _, first, total = np.unique(h[hit], return_index=True, return_counts=True)
+                h, first, n = np.unique(h[hit], return_index=True, return_counts=True)
                 for a in range(0, len(first), 100_000):
-                    part = at[first[a : a + 100_000]]
-                    yield _batch(names.take(pa.array(shard.lang[part])), _phrase_texts(shard, part, n).cast(pa.string()), total[a : a + 100_000])
+                    part = slice(a, a + 100_000)
+                    begin = at[first[part]]
+                    yield batch(names.take(pa.array(shard.lang[begin])), size, _phrase_texts(shard, begin, size).cast(pa.string()), _bit(h[part]), n[part])
 
     return count
 
 
-def _batch(lang: pa.Array, phrase: pa.Array, n: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([lang, phrase, pa.array(n, pa.int64())], ["lang", "phrase", "n"])
+def _bitmap(bits: DataFrame) -> Broadcast:
+    """All values of ``bit`` as a bitmap of ``FILTER_BITS`` in every worker."""
+    bitmap = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
+    place = F.col("bit") + 1  # bitmap rows number their bits from 1
+    parts = bits.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    for r in parts.collect():
+        at = (r["part"] - 1) * BITS_A_ROW // 8
+        bitmap[at : at + BITS_A_ROW // 8] = np.frombuffer(r["bits"], np.uint8)
+    return bits.sparkSession.sparkContext.broadcast(bitmap.tobytes())
 
 
 def frequent_phrases(
     docs: DataFrame, support: int, longest: int, text: str = "text", lang: str = "lang", shard_bytes: int = SHARD_BYTES
 ) -> tuple[DataFrame, DataFrame]:
-    """Exact counts (lang, phrase, n) of all phrases of up to ``longest`` words with
+    """Exact counts (lang, size, phrase, n) of all phrases of up to ``longest`` words with
     at least ``support`` occurrences in their language, and each language's words."""
-    spark = docs.sparkSession
     rows = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     found = rows.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("bytes")).collect()
     langs, totals = [r["lang"] for r in found], np.maximum([r["bytes"] for r in found], 1)
     # Few, full shards keep the local support high.
-    tasks = max(spark.sparkContext.defaultParallelism, int(totals.sum()) // shard_bytes + 1)
-    rows = rows.coalesce(tasks)
+    rows = rows.coalesce(max(docs.sparkSession.sparkContext.defaultParallelism, int(totals.sum()) // shard_bytes + 1))
 
-    bits = rows.mapInArrow(_local_candidates(langs, totals, support, longest, shard_bytes), "bit long")
-    bitmap = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
-    parts = bits.groupBy(F.bitmap_bucket_number(F.col("bit") + 1).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(F.col("bit") + 1)).alias("bits")
-    )
-    for r in parts.collect():
-        at = (r["part"] - 1) * BITS_A_ROW // 8
-        bitmap[at : at + BITS_A_ROW // 8] = np.frombuffer(r["bits"], np.uint8)
-    shared = spark.sparkContext.broadcast(bitmap.tobytes())
-    counts = rows.mapInArrow(_exact_counts(langs, shared, longest, shard_bytes), "lang string, phrase string, n long")
-    counts = stored(counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("phrase").isNull() | (F.col("n") >= support)), "phrases")
-    return counts.dropna(), counts.where("phrase IS NULL").select("lang", "n")
+    counts, pairs = [], None
+    for lengths in (range(1, 3), range(3, longest + 1)):
+        candidates = _bitmap(rows.mapInArrow(_local_candidates(langs, totals, support, lengths, pairs, shard_bytes), "bit long"))
+        exact = rows.mapInArrow(_exact_counts(langs, candidates, lengths, pairs, shard_bytes), "lang string, size long, phrase string, bit long, n long")
+        exact = exact.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"), F.first("bit").alias("bit"))
+        counts.append(stored(exact.where(F.col("phrase").isNull() | (F.col("n") >= support)), "phrases"))
+        pairs = pairs or _bitmap(counts[0].where("size = 2"))
+    phrases = counts[0].unionByName(counts[1]).drop("bit")
+    return phrases.dropna(), counts[0].where("phrase IS NULL").select("lang", "n")
 
 
 def _join(words: Column) -> Column:
@@ -187,8 +219,7 @@ def collocations(
     A-Z count as lower case.  A null text is empty, a null language is ``und``, and
     repeated rows count each time.  An empty table gives no rows."""
     counts, totals = frequent_phrases(docs, support, longest, text, lang, shard_bytes)
-    words = F.split("phrase", " ")
-    phrases = counts.select("lang", "phrase", F.col("n").alias("a"), words.alias("words"), F.size(words).alias("size")).where("size > 1")
+    phrases = counts.where("size > 1").select("lang", "phrase", F.col("n").alias("a"), F.split("phrase", " ").alias("words"), F.col("size").cast("int"))
 
     shorter = F.explode(F.array(_join(F.slice("words", 1, F.col("size") - 1)), _join(F.slice("words", 2, F.col("size") - 1))))
     within = phrases.where("size > 2").select("lang", shorter.alias("phrase"), "a").groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
