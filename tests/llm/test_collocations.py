@@ -34,15 +34,15 @@ def plain(rows, support, longest, top):
     return sorted(out)
 
 
-@pytest.mark.parametrize("shard_bytes", [1, 4000, 1 << 24])
-def test_all_phrases_are_found_with_exact_counts(spark, shard_bytes):
+@pytest.mark.parametrize("part_bytes", [1, 4000, 1 << 24])
+def test_all_phrases_are_found_with_exact_counts(spark, part_bytes):
     rng = random.Random(3)
     syllables = ["on", "Of", "the", "é", "ß", "new", "York", "İ", "\xa0x", "a\x00b", "z" * 40]
     sep = [" ", " ", " ", " ", "  ", "\t", ", ", "\n", ".", "\x1f"]
     rows = [(rng.choice(["en", "de", None]), "".join(rng.choice(syllables) + rng.choice(sep) for _ in range(rng.randint(0, 90)))) for _ in range(120)]
     rows += [("fr", None), ("fr", ""), (None, " \t\n"), *[("en", "the same words again and again, the same words")] * 30, ("xx", "once only")]
     docs = spark.createDataFrame([(*r, "x", 1) for r in rows], "lang string, text string, phrase string, n int").repartition(4)
-    got = [tuple(r) for r in collocations(docs, support=6, longest=5, top=40, shard_bytes=shard_bytes).collect()]
+    got = [tuple(r) for r in collocations(docs, support=6, longest=5, top=40, part_bytes=part_bytes).collect()]
     assert sorted(got) == plain(rows, 6, 5, 40)
 
 
