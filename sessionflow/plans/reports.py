@@ -27,8 +27,10 @@ from sessionflow.operators import (
 )
 from sessionflow.operators.cleaning import clean_events
 from sessionflow.operators.maintenance import upsert_sessions
+from sessionflow.plans import jobs
 from sessionflow.plans.jobs import (
     EVENT_STORE,
+    WAREHOUSE,
     apply_landing_batch,
     build_event_store,
     clean_stage,
@@ -461,6 +463,16 @@ def incremental_daily_recompute(spark: SparkSession, root: str, landing_day: str
     return apply_landing_batch(spark, raw.where(F.col("landing_dt") == day), store)
 
 
+def erase_users(
+    spark: SparkSession, root: str, users: tuple[str, ...] = ("user_11", "user_23", "user_42")
+) -> DataFrame:
+    """Store raw events and all that is derived from them, then erase users from
+    every zone and from the warehouse."""
+    store = build_event_store(spark, _raw(spark, root), fresh_dir(spark, "events"), keep_raw=True)
+    wanted = spark.createDataFrame([(u,) for u in users], "user_id string")
+    return jobs.erase_users(spark, store, wanted, VersionedStore.create(spark, fresh_dir(spark, "warehouse"), WAREHOUSE))
+
+
 # Graphs and models ---------------------------------------------------------------
 
 
