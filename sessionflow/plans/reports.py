@@ -18,6 +18,7 @@ from sessionflow.operators import (
     delivery,
     funnels,
     graphs,
+    history,
     metrics,
     models,
     pages,
@@ -41,7 +42,7 @@ from sessionflow.plans.jobs import (
 )
 from sessionflow.sources import tables, zones
 from sessionflow.sources.landing import parse_landing_lines, read_landing_json, read_raw_json, write_landing_json
-from sessionflow.sources.versions import Change, VersionedStore
+from sessionflow.sources.versions import Change, Layout, VersionedStore
 from sessionflow.sources.warehouse import CatalogTarget, loaded_counts
 
 
@@ -473,6 +474,20 @@ def erase_users(
     return jobs.erase_users(spark, store, wanted, VersionedStore.create(spark, fresh_dir(spark, "warehouse"), WAREHOUSE))
 
 
+def daily_metrics_history(spark: SparkSession, root: str) -> DataFrame:
+    """Store the history of all runs but the last, then record the last one as the
+    daily job would."""
+    raw = _raw(spark, root)
+    last = raw.select(F.max("landing_dt")).first()[0]
+    store = VersionedStore.create(spark, fresh_dir(spark, "history"), {"history": Layout(schemas.DAILY_HISTORY, ("dt",))})
+    if last is not None:
+        past = raw.where(F.col("landing_dt") < last)
+        store.replace({"history": history.metrics_history(past, materialize=lambda df, name: _stored(spark, df, name))})
+        published = _stored(spark, daily_metrics(spark, root), "daily")
+        store.commit({"history": Change(*history.record_run(store.read("history"), published, last))})
+    return store.read("history")
+
+
 # Graphs and models ---------------------------------------------------------------
 
 

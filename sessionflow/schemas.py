@@ -70,6 +70,12 @@ DAILY_METRICS = T.StructType(
 )
 DAILY_COLUMNS = [f.name for f in DAILY_METRICS.fields]
 
+# Published versions of the daily rows, with the first run each was current for and
+# the first it no longer was (NULL: still current).
+DAILY_HISTORY = T.StructType(
+    [DAILY_METRICS.fields[0], T.StructField("valid_from", T.StringType()), T.StructField("valid_to", T.StringType()), *DAILY_METRICS.fields[1:]]
+)
+
 SITE_PAGE = T.StructType(
     [
         T.StructField("page_url", T.StringType()),
