@@ -5,6 +5,8 @@ names, and compare with the Spark operators.  Each constant is a list of
 common-table expressions that later queries build on.
 """
 
+from sessionflow.sources.landing import INGEST_LANDING_JSON_SQL
+
 # Raw rows with the parsed time and the first failed row rule.
 PARSED_CTE = r"""
 parsed AS (
@@ -217,6 +219,10 @@ SELECT 'positive_dau', count_if(daily_active_users IS NULL OR daily_active_users
 SELECT check_name, CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM r""",
 )
 
+RECOMPUTE_FROM_LANDING_JSON_SQL = with_ctes(
+    f"landed AS ({INGEST_LANDING_JSON_SQL})," + DAILY_CTE.replace("FROM raw_events", "FROM landed"), f"SELECT {DAILY_SELECT} FROM daily"
+)
+
 RAW_JSON_SQL = 'SELECT event_id, user_id, session_id, event_type, page_url, "timestamp" FROM raw_events'
 EVENT_TIME_PARTITIONS_SQL = with_ctes(
     PARSED_CTE, f"SELECT {RAW_SELECT}, event_ts, CAST(event_ts AS DATE) AS dt, strftime(event_ts, '%H') AS hour FROM valid"

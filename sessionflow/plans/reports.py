@@ -22,6 +22,7 @@ from sessionflow.operators import (
     metrics,
     models,
     pages,
+    products,
     quality,
     sessions,
     sketches,
@@ -36,12 +37,13 @@ from sessionflow.plans.jobs import (
     build_event_store,
     clean_stage,
     gold_paths,
+    ingest_stage,
     load_stage,
     recompute,
     sessionize_stage,
 )
-from sessionflow.sources import tables, zones
-from sessionflow.sources.landing import parse_landing_lines, read_landing_json, read_raw_json, write_landing_json
+from sessionflow.sources import landing, tables, zones
+from sessionflow.sources.landing import read_landing_json, read_raw_json, write_landing_json
 from sessionflow.sources.versions import Change, Layout, VersionedStore
 from sessionflow.sources.warehouse import CatalogTarget, loaded_counts
 
@@ -126,8 +128,10 @@ def row_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_landing_json(spark: SparkSession, root: str) -> DataFrame:
-    pin_utc(spark)
-    return parse_landing_lines(tables.read_landing_lines(spark, root))
+    """Parse the landed lines into a folder, counting them, and read it back."""
+    raw = fresh_dir(spark, "raw")
+    ingest_stage(spark, tables.read_landing_lines(spark, root), raw)
+    return spark.read.schema(landing.INGESTED_SCHEMA).parquet(raw)
 
 
 def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
@@ -286,6 +290,29 @@ def client_session_mismatch(spark: SparkSession, root: str) -> DataFrame:
     return funnels.client_session_mismatch(sz, _sessions(sz))
 
 
+def time_on_page(spark: SparkSession, root: str) -> DataFrame:
+    return pages.time_on_page(_stored_sessionized(spark, root))
+
+
+def first_touch_attribution(spark: SparkSession, root: str) -> DataFrame:
+    return pages.first_touch_attribution(_sessionized(_clean(spark, root)))
+
+
+def related_products(spark: SparkSession, root: str) -> DataFrame:
+    viewed = products.viewed_products(_sessionized(_clean(spark, root)), tables.read_site_pages(spark, root))
+    return products.related_products(_stored(spark, viewed, "views"))
+
+
+def open_carts(spark: SparkSession, root: str) -> DataFrame:
+    return products.open_carts(_stored(spark, _clean(spark, root), "clean"), tables.read_site_pages(spark, root))
+
+
+def scripted_traffic_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Signs of scripted traffic in the events of both collectors."""
+    raw = _raw(spark, root).unionByName(tables.read_api_events(spark, root))
+    return activity.scripted_traffic_flags(_stored(spark, _sessionized(clean_events(raw)), "sessionized"))
+
+
 # Delivery -------------------------------------------------------------------
 
 
@@ -397,6 +424,16 @@ def recompute_end_to_end(spark: SparkSession, root: str) -> DataFrame:
     return res.report
 
 
+def recompute_from_landing_json(spark: SparkSession, root: str) -> DataFrame:
+    """Full recompute from landed lines; both warehouse tables are published in one
+    step.  Returns the new daily table."""
+    raw, silver, gold = (fresh_dir(spark, name) for name in ("raw", "silver", "gold"))
+    warehouse = VersionedStore.create(spark, fresh_dir(spark, "warehouse"), WAREHOUSE)
+    ingest_stage(spark, tables.read_landing_lines(spark, root), raw)
+    recompute(spark, jobs.read_raw_parquet(spark, raw), silver, gold, warehouse, fatal=())
+    return warehouse.read(jobs.DAILY_TABLE)
+
+
 # Approximate and sampled ---------------------------------------------------------
 
 

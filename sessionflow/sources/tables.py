@@ -19,6 +19,11 @@ def read_raw_events(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schemas.RAW_EVENT_LANDED).parquet(table_path(root, "raw_events"))
 
 
+def read_api_events(spark: SparkSession, root: str) -> DataFrame:
+    """Raw events of the second collector, in the same nine text columns."""
+    return spark.read.schema(schemas.RAW_EVENT_LANDED).parquet(table_path(root, "api_events"))
+
+
 def read_landing_lines(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schemas.LANDING_LINE).parquet(table_path(root, "landing_lines"))
 
