@@ -242,6 +242,10 @@ def collocations(
     )
     weakest = scored.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
     weakest = weakest.select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    best = [F.desc("score"), F.desc("a"), "phrase"]
+    # The best of each part first, so that no task sorts all phrases of a language.
+    weakest = weakest.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(64)))
+    weakest = weakest.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*best))).where(F.col("rank") <= top)
+    order = Window.partitionBy("lang").orderBy(*best)
     ranked = weakest.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return ranked.select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")

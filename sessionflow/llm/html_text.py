@@ -5,13 +5,16 @@ over a sliding window, surge where the article begins and dive where it ends;
 the text between is kept.  Lines of menus, headers, footers, sidebars, notices,
 adverts, forms and reader comments count as empty, and so do all lines outside
 the page's ``main`` or ``article`` element when it has one, so even a short
-article stands out from what surrounds it."""
+article stands out from what surrounds it.  A page is read in time proportional to
+its length, however broken its markup."""
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,9 +22,9 @@ from pyspark.sql import DataFrame
 WINDOW = 3  # lines in a sliding window
 SURGE = 120  # characters in a window at which text without a landmark element begins
 
-TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S
-)
+# Possessive, so that no part of a page is scanned twice.
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)", re.S)
+ATTRIBUTES = re.compile(r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?:>|\Z)""")
 RAW_TEXT = {"script", "style", "template", "noscript", "iframe", "svg", "textarea", "title"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {
@@ -33,25 +36,51 @@ SPACED = {"br", "td", "th", "img"}  # inline elements that part words
 LANDMARKS = {"main", "article"}
 BOILERPLATE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu"}
 ROLE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-BOILERPLATE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|gdpr|popup|modal"
-    r"|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|masthead|site-header|related|share|social|newsletter"
-    r"|subscribe|comments?|disqus|replies|complementary|contentinfo|search)(?:$|[\s_-])",
-    re.I,
+
+
+def _named(words: str) -> re.Pattern[str]:
+    """Class names that say what an element is, alone or with a word for its place or
+    shape: ``sidebar``, ``left-sidebar`` and ``sidebar-2``, but not ``has-sidebar``."""
+    place = r"(?:(?:site|page|main|top|bottom|left|right|global|cookie|user|reader|post|article)[-_]?)?"
+    shape = r"(?:[-_](?:\d+|area|bar|block|body|box|buttons?|container|content|form|icons?|item|links?|list|menu|message|nav|overlay|section|slot|text|thread|unit|widget|wrapper))*"
+    return re.compile(f"{place}(?:{words}){shape}", re.I)
+
+
+# An article of these kinds is not the page's own one.
+ASIDE_NAME = _named("ads?|adverts?|advertisement|sponsor(?:ed)?|promo|related|comments?|disqus|repl(?:y|ies)")
+BOILERPLATE_NAME = _named(
+    "banner|cookies?|consent|notice|gdpr|popup|modal|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|masthead|header"
+    "|share|sharing|social|newsletter|subscribe|complementary|contentinfo|search"
 )
 
 
-def _is_boilerplate(tag: str, attributes: str, in_landmark: bool) -> bool:
-    if tag in BOILERPLATE or tag == "header" and not in_landmark:
-        return True
-    return any(BOILERPLATE_NAME.search(m[1].strip("\"'")) for m in ROLE.finditer(attributes)) and tag not in ("body", "html", *LANDMARKS)
+class Element(NamedTuple):
+    """An open element and what its text is: boilerplate, an aside that holds no main
+    text even in an article of its own, or part of a landmark."""
+
+    tag: str
+    boilerplate: bool
+    aside: bool
+    landmark: bool
+
+
+def _open(tag: str, attributes: str, parent: Element) -> Element:
+    names = [name for m in ROLE.finditer(attributes) for name in m[1].strip("\"'").split()]
+    aside = parent.aside or tag not in ("html", "body", "main") and any(map(ASIDE_NAME.fullmatch, names))
+    if tag in LANDMARKS and not aside:
+        # It ends a boilerplate element left open around it, unless it is itself part of an article's boilerplate.
+        return Element(tag, parent.boilerplate and parent.landmark, False, True)
+    plain = tag not in BOILERPLATE and not (tag == "header" and not parent.landmark)
+    named = tag not in ("html", "body", "header") and any(map(BOILERPLATE_NAME.fullmatch, names))
+    return Element(tag, parent.boilerplate or aside or not plain or named, aside, parent.landmark)
 
 
 def page_lines(page: str) -> tuple[list[tuple[str, bool, bool]], bool]:
     """``(text, boilerplate, inside a landmark)`` of every block with text, in
     page order, and whether the page has a landmark element."""
     lines: list[tuple[str, bool, bool]] = []
-    open_tags: list[tuple[str, bool]] = []  # name, and whether its text is boilerplate
+    elements = [Element("", False, False, False)]
+    n_open: Counter[str] = Counter()
     parts: list[str] = []
     seen, at = False, 0
 
@@ -59,31 +88,33 @@ def page_lines(page: str) -> tuple[list[tuple[str, bool, bool]], bool]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            lines.append((text, any(b for _, b in open_tags), any(t in LANDMARKS for t, _ in open_tags)))
+            lines.append((text, elements[-1].boilerplate, elements[-1].landmark))
 
     while m := TOKEN.search(page, at):
         parts.append(page[at : m.start()])
         at = m.end()
         if not m[2]:
             continue
+        # A quote that never ends is no quote.
+        attributes = ATTRIBUTES.match(page, at)
+        begin, at = at, attributes.end() if attributes else page.find(">", at) + 1 or len(page)
         closes, tag = bool(m[1]), m[2].lower()
         if tag in SPACED:
             parts.append(" ")
         if tag not in INLINE:
             end_line()
         if closes:
-            if any(t == tag for t, _ in open_tags):
-                while open_tags.pop()[0] != tag:
-                    pass
+            if n_open[tag]:
+                while (ended := elements.pop().tag) != tag:
+                    n_open[ended] -= 1
+                n_open[tag] -= 1
         elif tag in RAW_TEXT:
-            end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
+            end = re.compile(rf"</{tag}\s*+>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif tag not in VOID and tag not in INLINE:
-            inside = any(t in LANDMARKS for t, _ in open_tags)
-            if tag in LANDMARKS and not inside:
-                open_tags = [(t, False) for t, _ in open_tags]  # a boilerplate element left open ends here
-            seen |= tag in LANDMARKS
-            open_tags.append((tag, _is_boilerplate(tag, m[3], inside)))
+            elements.append(_open(tag, page[begin:at], elements[-1]))
+            n_open[tag] += 1
+            seen |= tag in LANDMARKS and not elements[-1].boilerplate
     parts.append(page[at:])
     end_line()
     return lines, seen
