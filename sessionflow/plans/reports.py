@@ -307,6 +307,18 @@ def open_carts(spark: SparkSession, root: str) -> DataFrame:
     return products.open_carts(_stored(spark, _clean(spark, root), "clean"), tables.read_site_pages(spark, root))
 
 
+def purchase_baskets(spark: SparkSession, root: str) -> DataFrame:
+    return products.purchase_baskets(_clean(spark, root), tables.read_site_pages(spark, root))
+
+
+def search_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return products.search_outcomes(_stored_sessionized(spark, root), tables.read_site_pages(spark, root))
+
+
+def dashboard_cube(spark: SparkSession, root: str) -> DataFrame:
+    return activity.dashboard_cube(_sessionized(_clean(spark, root)), tables.read_site_pages(spark, root))
+
+
 def scripted_traffic_flags(spark: SparkSession, root: str) -> DataFrame:
     """Signs of scripted traffic in the events of both collectors."""
     raw = _raw(spark, root).unionByName(tables.read_api_events(spark, root))

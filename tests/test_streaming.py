@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from sessionflow import schemas
 from sessionflow.streaming import clean as sclean
+from sessionflow.streaming import metrics as smetrics
 from sessionflow.streaming import sessions as ssess
 
 
@@ -39,8 +40,11 @@ def test_clean_batches_first_arrival_lateness_and_replay(spark, tmp_path):
     sclean.clean_batch(spark, b1, 1, silver, state, 4 * 86400)
     first = sorted((r["event_id"], r["user_id"]) for r in sclean.read_silver_stream_output(spark, silver).collect())
     assert first == [("a", "u1"), ("b", "u3"), ("m", "u2")]
-    # A replayed batch rewrites its own folder: nothing doubles.
+    # A replayed batch leaves its complete folder as it is: nothing doubles, and
+    # streams that read silver see no new files.
+    files = sorted(p.name for p in (tmp_path / "silver").rglob("*.parquet"))
     sclean.clean_batch(spark, b1, 1, silver, state, 4 * 86400)
+    assert sorted(p.name for p in (tmp_path / "silver").rglob("*.parquet")) == files
     again = sorted((r["event_id"], r["user_id"]) for r in sclean.read_silver_stream_output(spark, silver).collect())
     assert again == first
 
@@ -79,3 +83,18 @@ def test_sessionize_batches_emit_once(spark, tmp_path):
     ssess.close_open_sessions(spark, out, str(tmp_path))
     last = ssess.read_emitted_sessions(spark, out).where(F.col("num_events") == 1).collect()
     assert [r["session_start"] for r in last] == [base + dt.timedelta(seconds=100000)]
+
+
+def test_daily_metrics_follow_late_events_and_survive_replays(spark, tmp_path):
+    """Each batch corrects the daily table; a lost checkpoint replays all of them."""
+    silver, root = str(tmp_path / "silver"), str(tmp_path / "metrics")
+    late = ("e", "u", "2025-03-09T23:50:00Z", "raw/dt=2025-03-10/hour=02/f3")  # moves u's session to the day before
+    arrivals = [("a", "u", "2025-03-10T00:10:00Z", "raw/dt=2025-03-10/hour=00/f1"), ("b", "v", "2025-03-10T09:00:00Z", "raw/dt=2025-03-10/hour=01/f2"), late]
+    for i, arrival in enumerate(arrivals):
+        sclean.clean_batch(spark, _batch(spark, [arrival]), i, silver, str(tmp_path / "state"), 4 * 86400)
+        checkpoint = str(tmp_path / f"checkpoint-{i if i < 2 else 0}")
+        query = smetrics.start_daily_metrics_stream(spark, silver, root, checkpoint, max_files_per_trigger=1)
+        query.processAllAvailable()
+        query.stop()
+    got = sorted((r["dt"].day, r["daily_active_users"], r["total_sessions"]) for r in smetrics.read_daily_metrics(spark, root).collect())
+    assert got == [(9, 1, 1), (10, 2, 1)]
