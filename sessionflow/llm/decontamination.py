@@ -1,11 +1,14 @@
 """Test-set passages in training text, found with a positional inverted index.
 
-The index stores, for every word that a test item uses, where it stands in which
-document.  A window of an item is looked up from pairs of its rarest words: their
-lists of positions, shifted by the words' places in the item, are intersected, and
-only where both of a pair stand in place are the other words' lists read.  The result has exact
+The index stores, for every document, the list of places of each of its words.
+A window of an item is looked up from pairs of its rarest words: a document's two
+lists, shifted by the words' places in the item, are intersected, and only where
+both of a pair stand in place are the other words' lists read.  The result has exact
 phrases and, as proximity matches, windows with most of their words in place.
 
+A document's lists lie in one row, so places are intersected where they are stored
+and never shuffled by word, however common a word is.
+
 Everything here is DataFrame expressions.  The index and the small tables made
 from it are written to the session's shared folder, so Spark knows their true
 sizes when it chooses a join."""
@@ -20,20 +23,18 @@ from sessionflow.llm.storage import stored
 PHRASE = 10  # words in a window; a shorter item is one window
 NEAR = 8  # words of a window in place that make a proximity match
 RARE = PHRASE - NEAR + 2  # of so many words of a near match, two at least are in place
+PAIRS_AT_ONCE = 500_000  # word pairs (40 bytes each) that every executor holds; more are looked up in turn
 # Characters between words: ASCII but for letters and digits.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-END = "#"  # never a word
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def _lower(word: Column) -> Column:
-    """A-Z in small letters; other capitals stay."""
-    return F.when(F.octet_length(word) == F.char_length(word), F.lower(word)).otherwise(F.translate(word, CAPITALS, CAPITALS.lower()))
-
-
 def _words(text: str) -> Column:
-    """Words in order; the first and last entry may be empty."""
-    return F.split(F.coalesce(text, F.lit("")), SEPARATORS)
+    """Words in order, A-Z in small letters; the first and last entry may be empty."""
+    text = F.coalesce(text, F.lit(""))
+    # Lowering all letters is faster, and the same for ASCII text; other capitals stay.
+    ascii_only = F.octet_length(text) == F.char_length(text)
+    return F.split(F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, CAPITALS, CAPITALS.lower())), SEPARATORS)
 
 
 def _count(words: str) -> Column:
@@ -42,67 +43,82 @@ def _count(words: str) -> Column:
 
 
 def item_words(items: DataFrame, key: str, text: str) -> DataFrame:
-    """``item``, ``slot`` (from 0) and ``word`` of every test item's words, and its ``n_words``."""
+    """``item``, ``slot`` (from 0) and ``term`` of every test item's words, and its ``n_words``."""
     first = F.when(F.element_at("words", 1) == "", 1).otherwise(0)
     return (
         items.select(F.monotonically_increasing_id().alias("item"), F.col(key).cast("string").alias("item_id"), _words(text).alias("words"))
         .select("item", "item_id", _count("words").alias("n_words"), first.alias("first"), F.posexplode("words").alias("slot", "word"))
         .where("word != ''")
-        .withColumn("slot", F.col("slot") - F.col("first"))
-        .drop("first")
-        .withColumn("word", _lower(F.col("word")))
+        .select("item", "item_id", "n_words", (F.col("slot") - F.col("first")).alias("slot"), F.xxhash64("word").alias("term"))
     )
 
 
-def build_index(docs: DataFrame, terms: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The ``position`` of each word listed in ``terms`` (``term``, ``word``).
+def _lists(words: Column) -> Column:
+    """Map from the hash of each word to its places, in order."""
+
+    def group(places: Column) -> Column:
+        new = F.filter(F.sequence(F.lit(0), F.size(places) - 1), lambda i: (i == 0) | (places[i]["term"] != F.get(places, i - 1)["term"]))
+        return F.transform(F.array(new), lambda starts: F.transform(starts, lambda i, k: one_list(places, i, F.coalesce(F.get(starts, k + 1), F.size(places)))))[0]
+
+    def one_list(places: Column, start: Column, end: Column) -> Column:
+        return F.struct(places[start]["term"], F.transform(F.slice(places, start + 1, end - start), lambda place: place["position"]))
+
+    places = F.sort_array(F.transform(words, lambda word, i: F.struct(F.xxhash64(word).alias("term"), i.alias("position"))))
+    # An array of one value gives that value a name, so that it is computed once.
+    return F.map_from_entries(F.transform(F.array(places), group)[0])
+
+
+def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per text: ``key``, ``doc``, ``n_words`` and ``lists``, the places of each word.
 
     ``doc`` tells texts apart, also those that share a key or have none; rows
-    equal in both share it, and list each position as often as they occur.  The
-    mark ``END`` stands after each text's last word, so every text has a row."""
+    equal in both share it."""
     split = docs.select(F.col(key).alias("key"), F.xxhash64(key, text).alias("doc"), _words(text).alias("words"))
-    places = split.select(
-        "key", "doc", _count("words").alias("n_words"), F.posexplode(F.array_append("words", F.lit(END))).alias("position", "word")
-    )
-    return places.withColumn("word", _lower(F.col("word"))).join(terms, "word").drop("word")
+    return split.select("key", "doc", _count("words").alias("n_words"), _lists(F.col("words")).alias("lists"))
 
 
-def find_passages(index: DataFrame, slots: DataFrame) -> DataFrame:
-    """Words of items found in place: ``doc``, ``item``, ``item_id``, ``shift``
-    (position of the item's first word), ``slot`` and ``n_words`` of the item,
-    for every document with two of the ``RARE`` rarest words of a window in place.
+def rare_pairs(index: DataFrame, slots: DataFrame) -> DataFrame:
+    """Pairs of the ``RARE`` rarest words of every window of the items: ``term1``,
+    ``term2``, and by ``item`` and ``slot`` where the second stands.  A window of
+    which one word is known pairs it with itself."""
+    terms = slots.select("term").distinct()
+    lists = index.select(F.explode("lists").alias("term", "places")).select("term", F.size("places").alias("n"))
+    rarity = stored(lists.join(terms, "term").groupBy("term").agg(F.sum("n").alias("places")), "rarity")
 
-    ``slots`` has the items' words by ``term``."""
-    places = index.where("term != 0").select("doc", "term", "position")
-    rarity = stored(places.groupBy("term").agg(F.count(F.lit(1)).alias("places")), "rarity")
-    slots = stored(slots.join(rarity, "term", "left").fillna(0, ["places"]), "slots")
-
-    # Each window's rarest words; a window with a word the corpus lacks cannot occur as a whole,
-    # but may nearly: its rarest words are taken among those that occur.
+    # A window with a word the corpus lacks cannot occur as a whole, but may nearly:
+    # its rarest words are taken among those that occur, if they are enough.
     size = F.least("n_words", F.lit(PHRASE))
     starts = slots.where(F.col("slot") <= F.col("n_words") - size).select("item", F.col("slot").alias("start"))
-    window = starts.join(slots.where("places > 0"), "item").where(F.col("slot").between(F.col("start"), F.col("start") + size - 1))
-    ranked = window.withColumn("rank", F.row_number().over(Window.partitionBy("item", "start").orderBy("places", "slot")))
-    rare = stored(ranked.where(F.col("rank") <= RARE).select("item", "start", "rank", "slot", "term"), "rare")
-    one, other = (rare.select("item", "start", *(F.col(c).alias(f"{c}{n}") for c in ("rank", "slot", "term"))) for n in (1, 2))
-    pairs = one.join(other, ["item", "start"]).where("rank1 < rank2")
-    single = one.join(other.where("rank2 = 2"), ["item", "start"], "left_anti").withColumns({c: F.lit(None).cast(t) for c, t in (("slot2", "int"), ("term2", "long"))})
-    seeds = pairs.select(single.drop("rank1", "start").columns).unionByName(single.drop("rank1", "start")).distinct()
-    seeds = stored(seeds, "seeds")
-
-    lists = stored(places.join(seeds.select(F.explode(F.array("term1", "term2")).alias("term")).distinct(), "term"), "lists")
-    first = lists.join(seeds, lists["term"] == seeds["term1"]).select(
-        "doc", "item", (F.col("position") - F.col("slot1")).alias("shift"), "term2", "slot2"
-    )
-    second = lists.select("doc", F.col("term").alias("term2"), F.col("position").alias("at"))
-    both = first.where("term2 is not null").withColumn("at", F.col("shift") + F.col("slot2")).join(second, ["doc", "term2", "at"], "left_semi")
-    found = both.select("doc", "item", "shift").unionByName(first.where("term2 is null").select("doc", "item", "shift")).distinct()
-    found = stored(found, "found")
+    window = starts.join(slots.join(rarity, "term"), "item").where(F.col("slot").between(F.col("start"), F.col("start") + size - 1))
+    of_window = Window.partitionBy("item", "start")
+    ranked = window.withColumns({"known": F.count(F.lit(1)).over(of_window), "rank": F.row_number().over(of_window.orderBy("places", "slot"))})
+    rare = stored(ranked.where((F.col("rank") <= RARE) & (F.col("known") >= F.least(size, F.lit(NEAR)))), "rare")
+    one, other = (rare.select("item", "start", "known", *(F.col(c).alias(f"{c}{n}") for c in ("rank", "slot", "term"))) for n in (1, 2))
+    pairs = one.join(other, ["item", "start", "known"]).where("rank1 < rank2 or known = 1")
+    return pairs.select("item", "term1", "term2", F.col("slot2").alias("slot"), (F.col("slot2") - F.col("slot1")).alias("gap")).distinct()
 
-    expected = found.join(slots, "item").withColumn("position", F.col("shift") + F.col("slot"))
-    in_found = places.join(found.select("doc").distinct(), "doc", "left_semi")
-    # Repeated rows list a position more than once.
-    return expected.join(in_found, ["doc", "term", "position"]).select("doc", "item", "item_id", "shift", "slot", "n_words").distinct()
+
+def find_passages(index: DataFrame, slots: DataFrame) -> DataFrame:
+    """Words of items found in place: ``doc``, ``item``, ``item_id``, ``shift``
+    (position of the item's first word), ``slot`` and ``n_words`` of the item,
+    for every document with two of the ``RARE`` rarest words of a window in place."""
+    pairs = stored(rare_pairs(index, slots), "pairs")
+    turns = pairs.count() // PAIRS_AT_ONCE + 1
+    lists = index.select("doc", "lists", F.explode("lists").alias("term1", "places"))
+    found = None
+    for turn in range(turns):
+        part = pairs.where(F.pmod(F.xxhash64("term1", "term2", "gap"), F.lit(turns)) == turn)
+        both = lists.join(F.broadcast(part), "term1").select("doc", "item", "slot", "gap", "places", F.col("lists")[F.col("term2")].alias("others"))
+        shifted = F.transform("places", lambda place: place + F.col("gap"))
+        at = both.where("others is not null").select("doc", "item", "slot", F.explode(F.array_intersect(shifted, "others")).alias("at"))
+        hits = at.select("doc", "item", (F.col("at") - F.col("slot")).alias("shift"))
+        found = hits if found is None else found.unionByName(hits)
+    found = stored(found.distinct(), "found")
+
+    in_place = F.array_contains(F.col("lists")[F.col("term")], F.col("shift") + F.col("slot"))
+    words = index.select("doc", "lists").join(found, "doc").join(slots, "item").where(in_place)
+    # Repeated rows find each word more than once.
+    return words.select("doc", "item", "item_id", "shift", "slot", "n_words").distinct()
 
 
 def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id", item_text: str = "text") -> DataFrame:
@@ -117,12 +133,9 @@ def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
 
 def _judged(docs: DataFrame, items: DataFrame, key: str, text: str, item_key: str = "item_id", item_text: str = "text") -> DataFrame:
     """As ``contamination``, with the index's ``doc`` as ``_doc``."""
-    spark = docs.sparkSession
     slots = stored(item_words(items, item_key, item_text), "items")
-    terms = slots.select("word").distinct().unionByName(spark.range(1).select(F.lit(END).alias("word")))
-    terms = stored(terms.select("word", F.when(F.col("word") != END, F.xxhash64("word")).otherwise(0).alias("term")), "terms")
-    index = stored(build_index(docs, terms, key, text), "index")
-    matched = find_passages(index, slots.join(terms, "word").drop("word"))
+    index = stored(build_index(docs, key, text), "index")
+    matched = find_passages(index, slots)
 
     passage = Window.partitionBy("doc", "item", "shift").orderBy("slot")
     runs = matched.withColumn("run", F.col("slot") - F.row_number().over(passage)).withColumn(
@@ -137,7 +150,7 @@ def _judged(docs: DataFrame, items: DataFrame, key: str, text: str, item_key: st
         F.array_sort(F.collect_set(F.when(near, F.col("item_id")))).alias("near_item_ids"),
     )
     none = F.array().cast("array<string>")
-    return index.where("term = 0").join(hits, "doc", "left").select(
+    return index.drop("lists").join(hits, "doc", "left").select(
         F.col("key").alias(key),
         "n_words",
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
