@@ -1,13 +1,14 @@
 """Test-set passages in training text, found with a positional inverted index.
 
-The index stores, for every document, the list of places of each of its words.
-A window of an item is looked up from pairs of its rarest words: a document's two
+The index stores, for every stretch of a document, the list of places of each word.
+A window of an item is looked up from pairs of its rarest words: a stretch's two
 lists, shifted by the words' places in the item, are intersected, and only where
-both of a pair stand in place are the other words' lists read.  The result has exact
-phrases and, as proximity matches, windows with most of their words in place.
+both of a pair stand in place are the lists of the words around them read.  The result
+has exact phrases and, as proximity matches, windows with most of their words in place.
 
-A document's lists lie in one row, so places are intersected where they are stored
-and never shuffled by word, however common a word is.
+A stretch's lists lie in one row, so places are intersected where they are stored
+and never shuffled, however common a word is.  Stretches overlap, so that each window
+lies whole in one, and keep the rows of very long texts small.
 
 Everything here is DataFrame expressions.  The index and the small tables made
 from it are written to the session's shared folder, so Spark knows their true
@@ -23,7 +24,8 @@ from sessionflow.llm.storage import stored
 PHRASE = 10  # words in a window; a shorter item is one window
 NEAR = 8  # words of a window in place that make a proximity match
 RARE = PHRASE - NEAR + 2  # of so many words of a near match, two at least are in place
-PAIRS_AT_ONCE = 500_000  # word pairs (40 bytes each) that every executor holds; more are looked up in turn
+STRETCH = 1000  # words of a document in one row of the index
+PAIRS_AT_ONCE = 200_000  # word pairs (up to 250 bytes each) that every executor holds; more are looked up in turn
 # Characters between words: ASCII but for letters and digits.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -69,18 +71,28 @@ def _lists(words: Column) -> Column:
 
 
 def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per text: ``key``, ``doc``, ``n_words`` and ``lists``, the places of each word.
+    """Rows of ``key``, ``doc``, ``n_words``, ``start`` and ``lists``, the places of
+    each word in the stretch that begins at ``start``; every text has one from 0.
 
     ``doc`` tells texts apart, also those that share a key or have none; rows
     equal in both share it."""
+
+    def stretches(words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(words) - 1, F.lit(STRETCH))
+        return F.transform(starts, lambda i: F.struct(i.alias("start"), F.slice(words, i + 1, STRETCH + PHRASE - 1).alias("words")))
+
     split = docs.select(F.col(key).alias("key"), F.xxhash64(key, text).alias("doc"), _words(text).alias("words"))
-    return split.select("key", "doc", _count("words").alias("n_words"), _lists(F.col("words")).alias("lists"))
+    parts = F.explode(F.transform(F.array("words"), stretches)[0])
+    return split.select("key", "doc", _count("words").alias("n_words"), parts.alias("part")).select(
+        "key", "doc", "n_words", "part.start", _lists(F.col("part.words")).alias("lists")
+    )
 
 
 def rare_pairs(index: DataFrame, slots: DataFrame) -> DataFrame:
-    """Pairs of the ``RARE`` rarest words of every window of the items: ``term1``,
-    ``term2``, and by ``item`` and ``slot`` where the second stands.  A window of
-    which one word is known pairs it with itself."""
+    """Pairs of the ``RARE`` rarest words of every window of the items: ``term1`` and
+    ``term2``, which stands ``gap`` words later at ``slot`` of ``item``, and the terms
+    ``around`` it, from slot ``first``, that share a window with it.  A window with
+    one known word pairs it with itself."""
     terms = slots.select("term").distinct()
     lists = index.select(F.explode("lists").alias("term", "places")).select("term", F.size("places").alias("n"))
     rarity = stored(lists.join(terms, "term").groupBy("term").agg(F.sum("n").alias("places")), "rarity")
@@ -95,7 +107,10 @@ def rare_pairs(index: DataFrame, slots: DataFrame) -> DataFrame:
     rare = stored(ranked.where((F.col("rank") <= RARE) & (F.col("known") >= F.least(size, F.lit(NEAR)))), "rare")
     one, other = (rare.select("item", "start", "known", *(F.col(c).alias(f"{c}{n}") for c in ("rank", "slot", "term"))) for n in (1, 2))
     pairs = one.join(other, ["item", "start", "known"]).where("rank1 < rank2 or known = 1")
-    return pairs.select("item", "term1", "term2", F.col("slot2").alias("slot"), (F.col("slot2") - F.col("slot1")).alias("gap")).distinct()
+    pairs = pairs.select("item", "term1", "term2", F.col("slot2").alias("slot"), (F.col("slot2") - F.col("slot1")).alias("gap")).distinct()
+    near = Window.partitionBy("item").orderBy("slot").rowsBetween(1 - PHRASE, PHRASE - 1)
+    around = slots.select("item", "slot", F.min("slot").over(near).alias("first"), F.collect_list("term").over(near).alias("around"))
+    return pairs.join(around, ["item", "slot"])
 
 
 def find_passages(index: DataFrame, slots: DataFrame) -> DataFrame:
@@ -104,21 +119,20 @@ def find_passages(index: DataFrame, slots: DataFrame) -> DataFrame:
     for every document with two of the ``RARE`` rarest words of a window in place."""
     pairs = stored(rare_pairs(index, slots), "pairs")
     turns = pairs.count() // PAIRS_AT_ONCE + 1
-    lists = index.select("doc", "lists", F.explode("lists").alias("term1", "places"))
+    lists = index.select("doc", "start", "lists", F.explode("lists").alias("term1", "places"))
+    shifted = F.transform("places", lambda place: place + F.col("gap"))
     found = None
     for turn in range(turns):
         part = pairs.where(F.pmod(F.xxhash64("term1", "term2", "gap"), F.lit(turns)) == turn)
-        both = lists.join(F.broadcast(part), "term1").select("doc", "item", "slot", "gap", "places", F.col("lists")[F.col("term2")].alias("others"))
-        shifted = F.transform("places", lambda place: place + F.col("gap"))
-        at = both.where("others is not null").select("doc", "item", "slot", F.explode(F.array_intersect(shifted, "others")).alias("at"))
-        hits = at.select("doc", "item", (F.col("at") - F.col("slot")).alias("shift"))
+        both = lists.join(F.broadcast(part), "term1").withColumn("others", F.col("lists")[F.col("term2")]).where("others is not null")
+        at = both.select("doc", "start", "lists", "item", "slot", "first", "around", F.explode(F.array_intersect(shifted, "others")).alias("at"))
+        expected = at.select("doc", "start", "lists", "item", (F.col("at") - F.col("slot")).alias("shift"), "first", F.posexplode("around").alias("k", "term"))
+        in_place = expected.where(F.array_contains(F.col("lists")[F.col("term")], F.col("shift") + F.col("first") + F.col("k")))
+        hits = in_place.select("doc", "item", (F.col("start") + F.col("shift")).alias("shift"), (F.col("first") + F.col("k")).alias("slot"))
         found = hits if found is None else found.unionByName(hits)
+    # Pairs of one passage, overlapping stretches and repeated rows find the same words.
     found = stored(found.distinct(), "found")
-
-    in_place = F.array_contains(F.col("lists")[F.col("term")], F.col("shift") + F.col("slot"))
-    words = index.select("doc", "lists").join(found, "doc").join(slots, "item").where(in_place)
-    # Repeated rows find each word more than once.
-    return words.select("doc", "item", "item_id", "shift", "slot", "n_words").distinct()
+    return found.join(slots.select("item", "item_id", "n_words", "slot"), ["item", "slot"])
 
 
 def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id", item_text: str = "text") -> DataFrame:
@@ -150,7 +164,7 @@ def _judged(docs: DataFrame, items: DataFrame, key: str, text: str, item_key: st
         F.array_sort(F.collect_set(F.when(near, F.col("item_id")))).alias("near_item_ids"),
     )
     none = F.array().cast("array<string>")
-    return index.drop("lists").join(hits, "doc", "left").select(
+    return index.where("start = 0").join(hits, "doc", "left").select(
         F.col("key").alias(key),
         "n_words",
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
