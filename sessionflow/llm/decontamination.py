@@ -1,14 +1,15 @@
 """Test-set passages in training text, found with a positional inverted index.
 
-The index stores, for every stretch of a document, the list of places of each word.
-A window of an item is looked up from pairs of its rarest words: a stretch's two
-lists, shifted by the words' places in the item, are intersected, and only where
-both of a pair stand in place are the lists of the words around them read.  The result
-has exact phrases and, as proximity matches, windows with most of their words in place.
+The index stores the postings of every stretch of a document, sorted by word: each
+word's list of places.  A window of an item is looked up from pairs of its rarest words:
+a stretch's two lists, shifted by the words' places in the item, are intersected, and
+only where both of a pair stand in place are the words around them looked up.  The
+result has exact phrases and, as proximity matches, windows with most of their words in
+place.
 
 A stretch's lists lie in one row, so places are intersected where they are stored
 and never shuffled, however common a word is.  Stretches overlap, so that each window
-lies whole in one, and keep the rows of very long texts small.
+lies whole in one, and are short, so that a look-up reads few postings.
 
 Everything here is DataFrame expressions.  The index and the small tables made
 from it are written to the session's shared folder, so Spark knows their true
@@ -25,6 +26,7 @@ PHRASE = 10  # words in a window; a shorter item is one window
 NEAR = 8  # words of a window in place that make a proximity match
 RARE = PHRASE - NEAR + 2  # of so many words of a near match, two at least are in place
 STRETCH = 1000  # words of a document in one row of the index
+PLACES = 1024  # a posting is a word's term, a multiple of this, plus its place in the stretch
 PAIRS_AT_ONCE = 200_000  # word pairs (up to 250 bytes each) that every executor holds; more are looked up in turn
 # Characters between words: ASCII but for letters and digits.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -39,6 +41,10 @@ def _words(text: str) -> Column:
     return F.split(F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, CAPITALS, CAPITALS.lower())), SEPARATORS)
 
 
+def _term(word: Column | str) -> Column:
+    return F.xxhash64(word).bitwiseAND(F.lit(-PLACES))
+
+
 def _count(words: str) -> Column:
     ends = (F.element_at(words, 1) == "").cast("int") + ((F.size(words) > 1) & (F.element_at(words, -1) == "")).cast("int")
     return (F.size(words) - ends).cast("long")
@@ -51,28 +57,13 @@ def item_words(items: DataFrame, key: str, text: str) -> DataFrame:
         items.select(F.monotonically_increasing_id().alias("item"), F.col(key).cast("string").alias("item_id"), _words(text).alias("words"))
         .select("item", "item_id", _count("words").alias("n_words"), first.alias("first"), F.posexplode("words").alias("slot", "word"))
         .where("word != ''")
-        .select("item", "item_id", "n_words", (F.col("slot") - F.col("first")).alias("slot"), F.xxhash64("word").alias("term"))
+        .select("item", "item_id", "n_words", (F.col("slot") - F.col("first")).alias("slot"), _term("word").alias("term"))
     )
 
 
-def _lists(words: Column) -> Column:
-    """Map from the hash of each word to its places, in order."""
-
-    def group(places: Column) -> Column:
-        new = F.filter(F.sequence(F.lit(0), F.size(places) - 1), lambda i: (i == 0) | (places[i]["term"] != F.get(places, i - 1)["term"]))
-        return F.transform(F.array(new), lambda starts: F.transform(starts, lambda i, k: one_list(places, i, F.coalesce(F.get(starts, k + 1), F.size(places)))))[0]
-
-    def one_list(places: Column, start: Column, end: Column) -> Column:
-        return F.struct(places[start]["term"], F.transform(F.slice(places, start + 1, end - start), lambda place: place["position"]))
-
-    places = F.sort_array(F.transform(words, lambda word, i: F.struct(F.xxhash64(word).alias("term"), i.alias("position"))))
-    # An array of one value gives that value a name, so that it is computed once.
-    return F.map_from_entries(F.transform(F.array(places), group)[0])
-
-
 def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Rows of ``key``, ``doc``, ``n_words``, ``start`` and ``lists``, the places of
-    each word in the stretch that begins at ``start``; every text has one from 0.
+    """Rows of ``key``, ``doc``, ``n_words``, ``start`` and the sorted ``postings`` of
+    the stretch that begins at ``start``; every text has one from 0.
 
     ``doc`` tells texts apart, also those that share a key or have none; rows
     equal in both share it."""
@@ -81,10 +72,13 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
         starts = F.sequence(F.lit(0), F.size(words) - 1, F.lit(STRETCH))
         return F.transform(starts, lambda i: F.struct(i.alias("start"), F.slice(words, i + 1, STRETCH + PHRASE - 1).alias("words")))
 
+    postings = F.sort_array(F.transform("part.words", lambda word, i: _term(word) + i))
+
     split = docs.select(F.col(key).alias("key"), F.xxhash64(key, text).alias("doc"), _words(text).alias("words"))
+    # An array of one value gives that value a name, so that it is computed once.
     parts = F.explode(F.transform(F.array("words"), stretches)[0])
     return split.select("key", "doc", _count("words").alias("n_words"), parts.alias("part")).select(
-        "key", "doc", "n_words", "part.start", _lists(F.col("part.words")).alias("lists")
+        "key", "doc", "n_words", "part.start", postings.alias("postings")
     )
 
 
@@ -94,8 +88,8 @@ def rare_pairs(index: DataFrame, slots: DataFrame) -> DataFrame:
     ``around`` it, from slot ``first``, that share a window with it.  A window with
     one known word pairs it with itself."""
     terms = slots.select("term").distinct()
-    lists = index.select(F.explode("lists").alias("term", "places")).select("term", F.size("places").alias("n"))
-    rarity = stored(lists.join(terms, "term").groupBy("term").agg(F.sum("n").alias("places")), "rarity")
+    postings = index.select(F.explode("postings").alias("posting")).select(F.col("posting").bitwiseAND(F.lit(-PLACES)).alias("term"))
+    rarity = stored(postings.join(terms, "term").groupBy("term").agg(F.count(F.lit(1)).alias("places")), "rarity")
 
     # A window with a word the corpus lacks cannot occur as a whole, but may nearly:
     # its rarest words are taken among those that occur, if they are enough.
@@ -119,15 +113,19 @@ def find_passages(index: DataFrame, slots: DataFrame) -> DataFrame:
     for every document with two of the ``RARE`` rarest words of a window in place."""
     pairs = stored(rare_pairs(index, slots), "pairs")
     turns = pairs.count() // PAIRS_AT_ONCE + 1
-    lists = index.select("doc", "start", "lists", F.explode("lists").alias("term1", "places"))
-    shifted = F.transform("places", lambda place: place + F.col("gap"))
+    places = index.select("doc", "start", "postings", F.explode("postings").alias("posting"))
+    places = places.withColumn("term1", F.col("posting").bitwiseAND(F.lit(-PLACES))).withColumn("place", (F.col("posting") - F.col("term1")).cast("int"))
+
+    def stands(term: str, place: Column) -> Column:
+        return place.between(0, PLACES - 1) & F.array_contains("postings", F.col(term) + place)
+
     found = None
     for turn in range(turns):
         part = pairs.where(F.pmod(F.xxhash64("term1", "term2", "gap"), F.lit(turns)) == turn)
-        both = lists.join(F.broadcast(part), "term1").withColumn("others", F.col("lists")[F.col("term2")]).where("others is not null")
-        at = both.select("doc", "start", "lists", "item", "slot", "first", "around", F.explode(F.array_intersect(shifted, "others")).alias("at"))
-        expected = at.select("doc", "start", "lists", "item", (F.col("at") - F.col("slot")).alias("shift"), "first", F.posexplode("around").alias("k", "term"))
-        in_place = expected.where(F.array_contains(F.col("lists")[F.col("term")], F.col("shift") + F.col("first") + F.col("k")))
+        both = places.join(F.broadcast(part), "term1").where(stands("term2", F.col("place") + F.col("gap")))
+        shift = F.col("place") + F.col("gap") - F.col("slot")
+        around = both.select("doc", "start", "postings", "item", shift.alias("shift"), "first", F.posexplode("around").alias("k", "term"))
+        in_place = around.where(stands("term", F.col("shift") + F.col("first") + F.col("k")))
         hits = in_place.select("doc", "item", (F.col("start") + F.col("shift")).alias("shift"), (F.col("first") + F.col("k")).alias("slot"))
         found = hits if found is None else found.unionByName(hits)
     # Pairs of one passage, overlapping stretches and repeated rows find the same words.
