@@ -177,4 +177,4 @@ def _judged(docs: DataFrame, items: DataFrame, key: str, text: str, item_key: st
 def drop_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` without an exact phrase of an item."""
     hit = stored(_judged(docs, items, key, text).where("contaminated").select("_doc").distinct(), "contaminated")
-    return docs.withColumn("_doc", F.xxhash64(key, text)).join(hit, "_doc", "left_anti").select(docs.columns)
+    return docs.join(hit, F.xxhash64(docs[key], docs[text]) == hit["_doc"], "left_anti")
