@@ -1,19 +1,20 @@
-"""Word-pair language model with interpolated modified Kneser-Ney smoothing.
+"""Three-word language model with interpolated modified Kneser-Ney smoothing.
 
-Spark counts the word pairs of the training texts: tasks count what they read,
-and the counts of a pair meet in the block of its hash.  Each block is written
-as sorted hash arrays to a folder that all executors share.  Scoring tasks map
-those files into memory and look up a chunk's pairs in sorted order, so a model
-may be larger than a worker's memory.
+Spark first counts the words of the training texts and numbers them, frequent
+words low, so that triples of numbers take little room in a shuffle.  The triples
+then meet in the block of their first two words, the different triples in
+the block of their last two, and the different pairs at each word.  Every block is
+written as sorted hash arrays to a folder that all executors share.  Scoring tasks
+map those files into memory, so a model may be larger than a worker's memory.
 
-Lower-order probabilities come from the number of different words a word
-follows, and are interpolated with a uniform one for unknown words."""
+A word's probability after two others is interpolated with that after one, which
+counts the different words before the pair, with that of the word alone, which
+counts the different words before it, and with a uniform one for unknown words."""
 
 from __future__ import annotations
 
 import os
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 from urllib.parse import urlparse
 
@@ -23,45 +24,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionflow.config import fresh_dir
-from sessionflow.llm.packing import hash_blocks, packed_rows, runs, unpack
+from sessionflow.llm.hash_arrays import HashArrays, by_block, narrow, save, save_counts, save_keys
+from sessionflow.llm.packing import hash_blocks, packed_rows, unpack
 from sessionflow.llm.words import Texts, chunks, mix
 
-BEGIN, END = np.uint64(1), np.uint64(2)  # stand for a text's edges among word hashes
-BATCH_PAIRS = 2_000_000  # pairs a task holds before it passes them on
-PAIR_SCHEMA = "block long, before binary, word binary, count binary"
-SCORED = ("count", "preceding", "total", "once", "twice", "more")
-WORD_COLUMNS = (*SCORED, "three", "four")
-WORD_SCHEMA = "block long, word binary, " + ", ".join(f"{c} binary" for c in WORD_COLUMNS)
-# What each shard adds to the model's totals.
-TOTALS = "kind string, entries long, total long, n1 long, n2 long, n3 long, n4 long"
+END = np.uint64(2)  # stands for a text's end among word hashes
+UNKNOWN, BEGIN, AFTER_END = 0, 1, 2  # numbers of no word: words are numbered from the number of blocks on
+MIN_BLOCKS = 4
+BATCH_TOKENS = 2_000_000  # tokens or entries a task holds before it passes them on
+SIZES = ("entries", "total", "n1", "n2", "n3", "n4")
 
+Columns = dict[str, np.ndarray]
 
-def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mix(before * np.uint64(0x9E3779B97F4A7C15) + word)
 
+def tokens(t: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word and text end, and each text's first one."""
+    return np.insert(t.hashes, t.word_offsets[1:], END), t.word_offsets[:-1] + np.arange(len(t))
 
-def tokens(t: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of every word and text end, of what stands before it, and its text."""
-    word = np.insert(t.hashes, t.word_offsets[1:], END)
-    starts = t.word_offsets[:-1] + np.arange(len(t))
-    before = np.append(BEGIN, word[:-1])
-    before[starts] = BEGIN
-    return word, before, np.repeat(np.arange(len(t)), np.diff(t.word_offsets) + 1)
 
+def _before(values: np.ndarray, starts: np.ndarray, first: int) -> np.ndarray:
+    """What stands before each token, ``first`` at the start of a text."""
+    out = np.append(first, values[:-1])
+    out[starts] = first
+    return out
 
-def _sum_by(order: np.ndarray, first: np.ndarray, values: np.ndarray) -> np.ndarray:
-    return np.add.reduceat(values[order], first) if len(first) else values[:0]
 
+def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return mix(a.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + b.astype(np.uint64))
 
-def _save(folder: str, name: str, arrays: dict[str, np.ndarray]) -> None:
-    """Write arrays so that a reader never sees a part, however often a task is
-    run.  Counts take as few bytes as the largest needs."""
-    for column, values in arrays.items():
-        path = f"{folder}/{name}-{column}.npy"
-        draft = f"{path}.{uuid.uuid4().hex}"
-        with open(draft, "wb") as f:
-            np.save(f, values if values.dtype == np.uint64 else values.astype(np.min_scalar_type(values.max(initial=0))))
-        os.replace(draft, path)
+
+def _summed(columns: Columns, keys: int) -> Columns:
+    """Rows with equal first ``keys`` columns made one, the others added up."""
+    by = list(columns)[:keys]
+    order = np.lexsort([columns[c] for c in reversed(by)])
+    values = {c: v[order] for c, v in columns.items()}
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([values[c][1:] != values[c][:-1] for c in by], axis=0)
+    first = np.flatnonzero(new)
+    return {c: v[first] if c in by else np.add.reduceat(v, first) if len(first) else v for c, v in values.items()}
+
+
+def _size_classes(counts: np.ndarray) -> np.ndarray:
+    """Whether each count is one, two, or more."""
+    return np.stack([counts == 1, counts == 2, counts > 2], axis=1).astype(np.int64)
+
+
+def _sizes(counts: np.ndarray) -> np.ndarray:
+    return np.array([len(counts), counts.sum(), *((counts == k).sum() for k in range(1, 5))], np.int64)
 
 
 class Discounts(NamedTuple):
@@ -77,8 +86,13 @@ class Discounts(NamedTuple):
         raw = (k - (k + 1) * y * b / a if a else k / 2 for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))
         return cls(*(min(max(d, 0.1 * k), 0.95 * k) for k, d in enumerate(raw, 1)))
 
-    def of(self, counts: np.ndarray) -> np.ndarray:
-        return np.array([0.0, *self])[np.minimum(counts, 3)]
+    def taken(self, counts: np.ndarray) -> np.ndarray:
+        """The counts after the discount."""
+        return counts - np.array([0.0, *self])[np.minimum(counts, 3)]
+
+    def left(self, total: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """Share of a context that its discounts leave for the next shorter one."""
+        return np.where(total > 0, classes @ np.array(self) / np.maximum(total, 1), 1.0)
 
 
 class Model(NamedTuple):
@@ -89,7 +103,8 @@ class Model(NamedTuple):
     words: int
     tokens: int
     pairs: int
-    left: float  # what the discounts of the lower order leave for unknown words
+    left: float  # what the discounts of single words leave for unknown ones
+    triple_discounts: Discounts
     pair_discounts: Discounts
     word_discounts: Discounts
 
@@ -102,157 +117,265 @@ def _mapped_folder(docs: DataFrame, folder: str | None) -> str:
     return where.path
 
 
-def train(docs: DataFrame, text: str = "text", folder: str | None = None) -> Model:
-    """Count all of ``docs`` and write the model below ``folder``, by default a
-    new one in the session's shared folder.  A null text counts as empty."""
-    path = _mapped_folder(docs, folder)
-    blocks = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def merge(before: np.ndarray, word: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, ...]:
-        key = _pair_keys(before, word)
-        order = np.argsort(key, kind="stable")
-        first = runs(key[order])
-        return key[order][first], before[order][first], word[order][first], _sum_by(order, first, count)
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def send() -> pa.RecordBatch:
-            word, before = (np.concatenate(c) for c in zip(*held, strict=True))
-            key, before, word, count = merge(before, word, np.ones(len(word), np.int64))
-            order = np.lexsort((before, hash_blocks(key, blocks)))  # equal neighbours compress well
-            block, starts = np.unique(hash_blocks(key, blocks), return_index=True)
-            return packed_rows(block, starts, {"before": before[order], "word": word[order], "count": count[order]})
-
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-        n = 0
+class _Outbox:
+    """Gathers counted rows and packs them by block, a batch at a time."""
+
+    def __init__(self, keys: int, blocks_of: Callable[[Columns], np.ndarray]):
+        self.keys, self.blocks_of = keys, blocks_of
+        self.held: list[Columns] = []
+
+    def add(self, columns: Columns) -> Iterator[pa.RecordBatch]:
+        self.held.append(columns)
+        if sum(len(next(iter(c.values()))) for c in self.held) >= BATCH_TOKENS:
+            yield from self.rest()
+
+    def rest(self) -> Iterator[pa.RecordBatch]:
+        if self.held:
+            found = _summed({c: np.concatenate([h[c] for h in self.held]) for c in self.held[0]}, self.keys)
+            self.held = []
+            block = self.blocks_of(found)
+            order = np.argsort(block, kind="stable")
+            numbers, starts = np.unique(block[order], return_index=True)
+            yield packed_rows(numbers, starts, {c: v[order] for c, v in found.items()})
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[int, Columns]]:
+    """The summed rows of each block, from packed rows sorted by block."""
+
+    def joined() -> Columns:
+        return _summed({c: np.concatenate([unpack(r[c], np.int64) for r in rows]) for c in rows[0] if c != "block"}, keys)
+
+    rows: list[dict] = []
+    for batch in batches:
+        for row in batch.to_pylist():
+            if rows and row["block"] != rows[0]["block"]:
+                yield rows[0]["block"], joined()
+                rows = []
+            rows.append(row)
+    if rows:
+        yield rows[0]["block"], joined()
+
+
+def _exchanged(rows: DataFrame) -> DataFrame:
+    return rows.repartition("block").sortWithinPartitions("block")
+
+
+def _schema(*columns: str) -> str:
+    return ", ".join(["block long", *(f"{c} binary" for c in columns)])
+
+
+def _number_words(texts: DataFrame, path: str, blocks: int) -> tuple[int, int]:
+    """Write each word's number and count; return how many words and tokens there are."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = _Outbox(1, lambda c: hash_blocks(c["word"].view(np.uint64), blocks))
+        for batch in batches:
+            for _, _, t in chunks(batch.column(0), lower=True):
+                word, n = np.unique(tokens(t)[0], return_counts=True)
+                yield from out.add({"word": word.view(np.int64), "count": n})
+        yield from out.rest()
+
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, found in _blocks(batches, 1):
+            word, n = found["word"].view(np.uint64), found["count"]
+            order = np.lexsort((word, -n))
+            rank = np.empty(len(word), np.int64)
+            rank[order] = np.arange(1, len(word) + 1)
+            by_hash = np.argsort(word)
+            save(path, f"words-{block}", word[by_hash])
+            save(path, f"ranks-{block}", narrow(rank[by_hash]))
+            save_counts(path, f"counts-{block}", np.append(0, n[order])[:, None])
+            yield pa.RecordBatch.from_pydict({"words": [len(word)], "tokens": [int(n.sum())]})
+
+    counted = _exchanged(texts.mapInArrow(count, _schema("word", "count")))
+    sums = counted.mapInArrow(store, "words long, tokens long").agg(F.sum("words"), F.sum("tokens")).first()
+    return sums[0] or 0, sums[1] or 0
+
+
+def _store_contexts(texts: DataFrame, path: str, blocks: int) -> None:
+    """Write what follows every pair of words, how many different words stand
+    before it, and the same for single words."""
+
+    def pair_blocks(c: Columns) -> np.ndarray:
+        first, second, *_ = c.values()
+        return hash_blocks(_pair(first, second), blocks)
+
+    def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = Reader(path, blocks)
+        out = _Outbox(3, pair_blocks)
         for batch in batches:
             for _, _, t in chunks(batch.column(0), lower=True):
-                held.append(tokens(t)[:2])
-                n += len(held[-1][0])
-                if n >= BATCH_PAIRS:
-                    yield send()
-                    held, n = [], 0
-        if n:
-            yield send()
-
-    def count_words(parts: list[dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
-        joined = {c: np.concatenate([p[c] for p in parts]) for c in parts[0]}
-        order = np.argsort(joined["word"], kind="stable")
-        first = runs(joined["word"][order])
-        return {"word": joined["word"][order][first]} | {c: _sum_by(order, first, joined[c]) for c in WORD_COLUMNS}
-
-    def word_rows(parts: list[dict[str, np.ndarray]]) -> pa.RecordBatch:
-        found = count_words(parts)
-        block, starts = np.unique(hash_blocks(found["word"], blocks), return_index=True)
-        return packed_rows(block, starts, found)
+                hashes, starts = tokens(t)
+                names, at = np.unique(hashes, return_inverse=True)
+                word = reader.numbers(names)[at]
+                before = _before(word, starts, BEGIN)
+                ends = np.append(starts[1:], len(word)) - 1
+                # A text's end is followed too, so that every pair is also a context.
+                first = np.concatenate([_before(before, starts, BEGIN), before[ends]])
+                last = np.concatenate([word, np.full(len(ends), AFTER_END)])
+                yield from out.add({"first": first, "second": np.concatenate([before, word[ends]]), "third": last, "count": np.ones(len(last), np.int64)})
+        yield from out.rest()
+
+    def store_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = _Outbox(2, pair_blocks)
+        for block, found in _blocks(batches, 3):
+            real = found["third"] != AFTER_END
+            n = found["count"] * real
+            pair = _pair(found["first"], found["second"])
+            context = np.flatnonzero(np.append(True, pair[1:] != pair[:-1]))
+            key = mix(pair[context])
+            order = np.argsort(key)
+            save_keys(path, f"pairs-{block}", key[order])
+            save_counts(path, f"pairs-{block}", np.add.reduceat(np.column_stack([n, _size_classes(n)]), context)[order])
+            key = _pair(pair, found["third"])[real]
+            order = np.argsort(key)
+            save_keys(path, f"triples-{block}", key[order])
+            save_counts(path, f"triples-{block}", n[real][order][:, None])
+            save(path, f"triples-{block}-sizes", _sizes(n[real]))
+            yield from out.add({"first": found["second"][real], "second": found["third"][real], "preceding": np.ones(real.sum(), np.int64)})
+        yield from out.rest()
 
     def store_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: list[dict[str, np.ndarray]] = []
-        for block, rows in _by_block(batches, {"before": np.uint64, "word": np.uint64, "count": np.int64}):
-            key, before, word, count = merge(*(np.concatenate([r[c] for r in rows]) for c in ("before", "word", "count")))
-            _save(path, f"pairs-{block}", {"key": key, "count": count})
-            zero, one = np.zeros(len(key), np.int64), np.ones(len(key), np.int64)
-            as_word = dict.fromkeys(WORD_COLUMNS, zero) | {"word": word, "count": count, "preceding": one}
-            sizes = {"once": count == 1, "twice": count == 2, "more": count > 2, "three": count == 3, "four": count == 4}
-            as_before = dict.fromkeys(WORD_COLUMNS, zero) | {"word": before, "total": count} | {c: v * one for c, v in sizes.items()}
-            parts.append(count_words([as_word, as_before]))
-            if sum(len(p["word"]) for p in parts) >= BATCH_PAIRS:
-                yield word_rows(parts)
-                parts = []
-        if parts:
-            yield word_rows(parts)
+        reader = HashArrays(path)
+        out = _Outbox(1, lambda c: c["word"] % blocks)
+        for block, found in _blocks(batches, 2):
+            n = found["preceding"]
+            counts = np.zeros((len(reader.array(f"pairs-{block}-keys")), 1), np.int64)
+            counts[reader.places(f"pairs-{block}", mix(_pair(found["first"], found["second"]))), 0] = n
+            save_counts(path, f"preceding-{block}", counts)
+            save(path, f"pairs-{block}-sizes", _sizes(n))
+            none = np.zeros_like(n)
+            followed = dict(zip(("once", "twice", "more"), _size_classes(n).T, strict=True))
+            yield from out.add({"word": found["first"], "preceding": none, "total": n, **followed})
+            yield from out.add({"word": found["second"], "preceding": none + 1, "total": none, **dict.fromkeys(followed, none)})
+        yield from out.rest()
 
     def store_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, rows in _by_block(batches, dict.fromkeys(("word", *WORD_COLUMNS), np.int64) | {"word": np.uint64}):
-            found = count_words(rows)
-            _save(path, f"words-{block}", {c: found[c] for c in ("word", *SCORED)})
-            seen = found["count"] > 0
-            sizes = {f"n{k}": int(found[c].sum()) for k, c in enumerate(("once", "twice", "three", "four"), 1)}
-            words = {f"n{k}": int((found["preceding"] == k).sum()) for k in range(1, 5)}
-            yield pa.RecordBatch.from_pylist(
-                [
-                    {"kind": "words", "entries": int(seen.sum()), "total": int(found["count"].sum()), **words},
-                    {"kind": "pairs", "entries": int(found["preceding"].sum()), "total": int(found["total"].sum()), **sizes},
-                ]
-            )
-
-    pairs = docs.select(text).mapInArrow(count_pairs, PAIR_SCHEMA).repartition("block").sortWithinPartitions("block")
-    counted = pairs.mapInArrow(store_pairs, WORD_SCHEMA).repartition("block").sortWithinPartitions("block")
-    columns = ["entries", "total", "n1", "n2", "n3", "n4"]
-    sums = counted.mapInArrow(store_words, TOTALS).groupBy("kind").agg(*(F.sum(c).alias(c) for c in columns))
-    totals = {r["kind"]: r for r in sums.collect()}
-    none = dict.fromkeys(columns, 0)
-    words, joint = totals.get("words", none), totals.get("pairs", none)
-    of_words, of_pairs = (Discounts.estimate(*(r[f"n{k}"] for k in range(1, 5))) for r in (words, joint))
+        for block, found in _blocks(batches, 1):
+            word, *columns = found.values()
+            row = word // blocks
+            counts = np.zeros((row.max() + 1, len(columns)), np.int64)
+            counts[row] = np.column_stack(columns)
+            save_counts(path, f"contexts-{block}", counts)
+            save(path, f"words-{block}-sizes", _sizes(found["preceding"][word != BEGIN]))
+            yield pa.RecordBatch.from_pydict({"words": [len(word)]})
+
+    triples = _exchanged(texts.mapInArrow(count_triples, _schema("first", "second", "third", "count")))
+    pairs = _exchanged(triples.mapInArrow(store_triples, _schema("first", "second", "preceding")))
+    words = _exchanged(pairs.mapInArrow(store_pairs, _schema("word", "preceding", "total", "once", "twice", "more")))
+    words.mapInArrow(store_words, "words long").agg(F.sum("words")).collect()
+
+
+def train(docs: DataFrame, text: str = "text", folder: str | None = None) -> Model:
+    """Count all of ``docs`` and write the model below ``folder``, by default a
+    new one in the session's shared folder.  A null text counts as empty, and a
+    repeated row as often as it stands there."""
+    spark = docs.sparkSession
+    path = _mapped_folder(docs, folder)
+    blocks = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), MIN_BLOCKS)
+    n_words, n_tokens = _number_words(docs.select(text), path, blocks)
+    _store_contexts(docs.select(text), path, blocks)
+
+    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = HashArrays(path)
+        for batch in batches:
+            for kind in ("triples", "pairs", "words"):
+                found = [reader.array(f"{kind}-{block}-sizes") for block in batch.column(0).to_pylist()]
+                total = np.sum([f for f in found if f is not None] or [np.zeros(len(SIZES), np.int64)], axis=0)
+                yield pa.RecordBatch.from_pylist([{"kind": kind} | dict(zip(SIZES, total.tolist(), strict=True))])
+
+    rows = spark.range(blocks).mapInArrow(sizes, "kind string, " + ", ".join(f"{c} long" for c in SIZES))
+    totals = {r["kind"]: r for r in rows.groupBy("kind").agg(*(F.sum(c).alias(c) for c in SIZES)).collect()}
+    of_triples, of_pairs, of_words = (Discounts.estimate(*(totals[kind][f"n{k}"] for k in range(1, 5))) for kind in ("triples", "pairs", "words"))
+    words = totals["words"]
     taken = of_words.one * words["n1"] + of_words.two * words["n2"] + of_words.more * (words["entries"] - words["n1"] - words["n2"])
-    left = taken / joint["entries"] if joint["entries"] else 1.0
-    return Model(path, blocks, words["entries"], words["total"], joint["entries"], left, of_pairs, of_words)
+    left = taken / words["total"] if words["total"] else 1.0
+    return Model(path, blocks, n_words, n_tokens, words["total"], left, of_triples, of_pairs, of_words)
+
+
+class Reader(HashArrays):
+    """Looks words and their contexts up in a model's memory-mapped arrays."""
+
+    def __init__(self, folder: str, blocks: int):
+        super().__init__(folder)
+        self.blocks = blocks
+
+    def numbers(self, hashes: np.ndarray) -> np.ndarray:
+        """Number of each word, ``UNKNOWN`` where it was not trained on."""
+        out = np.full(len(hashes), UNKNOWN)
+        for block, at in by_block(hash_blocks(hashes, self.blocks)):
+            words = self.array(f"words-{block}")
+            if words is not None:
+                row = np.minimum(np.searchsorted(words, hashes[at]), len(words) - 1)
+                hit = words[row] == hashes[at]
+                out[at[hit]] = self.array(f"ranks-{block}")[row[hit]].astype(np.int64) * self.blocks + block
+        return out
 
+    def of_words(self, numbers: np.ndarray) -> np.ndarray:
+        """Per word: its count, the different words before it, and as a context its
+        total and its followers of size one, two and more."""
+        out = np.zeros((len(numbers), 6), np.int64)
+        for block, at in by_block(numbers % self.blocks):
+            row = np.where(numbers[at] == UNKNOWN, -1, numbers[at] // self.blocks)
+            if self.array(f"counts-{block}") is not None:
+                out[at, :1] = self.counts(f"counts-{block}", row)
+            if self.array(f"contexts-{block}") is not None:
+                out[at, 1:] = self.counts(f"contexts-{block}", row)
+        return out
 
-def _by_block(batches: Iterator[pa.RecordBatch], kinds: dict[str, type]) -> Iterator[tuple[int, list[dict[str, np.ndarray]]]]:
-    """Unpacked rows of each block, from rows sorted by block."""
-    block, rows = None, []
-    for batch in batches:
-        for row in batch.to_pylist():
-            if rows and row["block"] != block:
-                yield block, rows
-                rows = []
-            block = row["block"]
-            rows.append({c: unpack(row[c], k) for c, k in kinds.items()})
-    if rows:
-        yield block, rows
-
-
-class Reader:
-    """Looks hashes up in a model's memory-mapped arrays."""
-
-    def __init__(self, model: Model):
-        self.model = model
-        self._files: dict[str, np.ndarray | None] = {}
-
-    def _array(self, name: str) -> np.ndarray | None:
-        if name not in self._files:
-            path = f"{self.model.folder}/{name}.npy"
-            self._files[name] = np.load(path, mmap_mode="r") if os.path.exists(path) else None
-        return self._files[name]
-
-    def find(self, table: str, key: str, wanted: np.ndarray, columns: tuple[str, ...]) -> list[np.ndarray]:
-        """The columns' values for each wanted hash, 0 where it is not listed."""
-        order = np.argsort(wanted)
-        asked = wanted[order]
-        out = [np.zeros(len(wanted), np.int64) for _ in columns]
-        edges = np.searchsorted(hash_blocks(asked, self.model.blocks), np.arange(self.model.blocks + 1))
-        for block in np.flatnonzero(np.diff(edges)):
-            keys = self._array(f"{table}-{block}-{key}")
-            if keys is None:
-                continue
-            part = slice(edges[block], edges[block + 1])
-            at = np.minimum(np.searchsorted(keys, asked[part]), len(keys) - 1)
-            hit = keys[at] == asked[part]
-            for values, column in zip(out, columns, strict=True):
-                values[order[part][hit]] = self._array(f"{table}-{block}-{column}")[at[hit]]
+    def of_pairs(self, pair: np.ndarray) -> np.ndarray:
+        """Per pair: its total and followers by size, and the different words before it."""
+        out = np.zeros((len(pair), 5), np.int64)
+        for block, at in by_block(hash_blocks(pair, self.blocks)):
+            row = self.places(f"pairs-{block}", mix(pair[at]))
+            at, row = at[row >= 0], row[row >= 0]
+            if len(at):
+                out[at, :4] = self.counts(f"pairs-{block}", row)
+                if self.array(f"preceding-{block}") is not None:
+                    out[at, 4:] = self.counts(f"preceding-{block}", row)
         return out
 
-    def score(self, t: Texts) -> dict[str, np.ndarray]:
-        """Per text: tokens, known tokens, and the logarithms (base 10) of its
-        probability by single words with one added to each count, and by the model."""
-        m = self.model
-        word, before, text = tokens(t)
-        names, at = np.unique(np.append(word, BEGIN), return_inverse=True)
-        count, preceding, total, once, twice, more = self.find("words", "word", names, SCORED)
-        of, after = at[:-1], np.searchsorted(names, before)
-        lower = np.maximum(preceding - m.word_discounts.of(preceding), 0) / max(m.pairs, 1) + m.left / (m.words + 1)
-        d = m.pair_discounts
-        back = np.where(total > 0, (d.one * once + d.two * twice + d.more * more) / np.maximum(total, 1), 1.0)
-        (pair,) = self.find("pairs", "key", _pair_keys(before, word), ("count",))
-        seen = np.maximum(pair - d.of(pair), 0) / np.maximum(total[after], 1)
-        p = seen + back[after] * lower[of]
-        n = len(t)
-        return {
-            "n_tokens": np.bincount(text, minlength=n),
-            "n_known": np.bincount(text[count[of] > 0], minlength=n),
-            "base_score": np.bincount(text, np.log10((count[of] + 1) / (m.tokens + m.words + 1)), minlength=n),
-            "score": np.bincount(text, np.log10(p), minlength=n),
-        }
+    def of_triples(self, pair: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """How often each word follows a pair."""
+        out = np.zeros(len(pair), np.int64)
+        for block, at in by_block(hash_blocks(pair, self.blocks)):
+            row = self.places(f"triples-{block}", _pair(pair[at], word[at]))
+            at, row = at[row >= 0], row[row >= 0]
+            if len(at):
+                out[at] = self.counts(f"triples-{block}", row)[:, 0]
+        return out
+
+
+def _score(reader: Reader, m: Model, t: Texts) -> Columns:
+    """Per text: tokens, known tokens, and the logarithms (base 10) of its
+    probability by single words with one added to each count, and by the model."""
+    hashes, starts = tokens(t)
+    names, at = np.unique(hashes, return_inverse=True)
+    numbers = np.append(reader.numbers(names), BEGIN)
+    count, preceding, total, *classes = reader.of_words(numbers).T
+    alone = m.word_discounts.taken(preceding) / max(m.pairs, 1) + m.left / (m.words + 1)
+    share = m.pair_discounts.left(total, np.stack(classes, axis=1))
+
+    before = _before(at, starts, len(names))
+    pair = np.append(_pair(numbers[before], numbers[at]), _pair(np.array([BEGIN]), np.array([BEGIN])))
+    found = reader.of_pairs(pair)
+    after_one = m.pair_discounts.taken(found[:-1, 4]) / np.maximum(total[before], 1) + share[before] * alone[at]
+
+    context = _before(np.arange(len(at)), starts, len(at))  # the pair that ends before each token
+    followed = found[context]
+    seen = np.zeros(len(at), np.int64)
+    able = np.flatnonzero((followed[:, 0] > 0) & (count[at] > 0))
+    seen[able] = reader.of_triples(pair[context[able]], numbers[at[able]])
+    after_two = m.triple_discounts.taken(seen) / np.maximum(followed[:, 0], 1) + m.triple_discounts.left(followed[:, 0], followed[:, 1:4]) * after_one
+
+    n = len(t)
+    text = np.repeat(np.arange(n), np.diff(t.word_offsets) + 1)
+    return {
+        "n_tokens": np.bincount(text, minlength=n),
+        "n_known": np.bincount(text[count[at] > 0], minlength=n),
+        "base_score": np.bincount(text, np.log10((count[at] + 1) / (m.tokens + m.words + 1)), minlength=n),
+        "score": np.bincount(text, np.log10(after_two), minlength=n),
+    }
 
 
 def score_texts(docs: DataFrame, model: Model, keys: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
@@ -262,10 +385,10 @@ def score_texts(docs: DataFrame, model: Model, keys: tuple[str, ...] = ("doc_id"
     source = docs.select(*keys, text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = Reader(model)
+        reader = Reader(model.folder, model.blocks)
         for batch in batches:
             for first, end, t in chunks(batch.column(n), lower=True):
-                found = reader.score(t)
+                found = _score(reader, model, t)
                 found["perplexity"] = 10 ** (-found["score"] / found["n_tokens"])
                 yield pa.RecordBatch.from_arrays([*(c.slice(first, end - first) for c in batch.columns[:n]), *map(pa.array, found.values())], [*keys, *found])
 
