@@ -31,7 +31,7 @@ from sessionflow.llm.words import Texts, chunks, mix
 END = np.uint64(2)  # stands for a text's end among word hashes
 UNKNOWN, BEGIN, AFTER_END = 0, 1, 2  # numbers of no word: words are numbered from the number of blocks on
 MIN_BLOCKS = 4
-BATCH_TOKENS = 2_000_000  # tokens or entries a task holds before it passes them on
+BATCH_TOKENS = 1_000_000  # tokens or entries a task holds before it passes them on
 SIZES = ("entries", "total", "n1", "n2", "n3", "n4")
 
 Columns = dict[str, np.ndarray]
@@ -131,8 +131,9 @@ class _Outbox:
 
     def rest(self) -> Iterator[pa.RecordBatch]:
         if self.held:
-            found = _summed({c: np.concatenate([h[c] for h in self.held]) for c in self.held[0]}, self.keys)
+            joined = {c: np.concatenate([h.pop(c) for h in self.held]) for c in list(self.held[0])}
             self.held = []
+            found = _summed(joined, self.keys)
             block = self.blocks_of(found)
             order = np.argsort(block, kind="stable")
             numbers, starts = np.unique(block[order], return_index=True)
