@@ -3,10 +3,11 @@
 A run publishes the daily table of all raw rows landed so far.  ``record_run`` adds
 one run to a stored history.  ``metrics_history`` states all runs at once, without
 repeating any: a run changes only visits (events of one user without a gap, over all
-copies ever landed) in which it adds or replaces an event.  Each visit is therefore
-cut into sessions once per run that changes it, its sessions add to their dates from
-that run on and are taken back by the next, and running sums over the runs give the
-published figures."""
+copies ever landed) in which it adds or replaces an event.  Events that all runs hold
+or lack together are first joined into parts, few however many events a visit has.
+Each visit is then put together from its parts once per run that changes it, its
+sessions add to their dates from that run on and are taken back by the next, and
+running sums over the runs give the published figures."""
 
 from __future__ import annotations
 
@@ -15,11 +16,11 @@ from pyspark.sql import functions as F
 
 from sessionflow import schemas
 from sessionflow.config import DEFAULT_GAP_SECONDS
-from sessionflow.functions import event_date
+from sessionflow.functions import event_date, session_duration
 from sessionflow.operators.cleaning import keep_order, valid_rows
 from sessionflow.operators.maintenance import changed_partitions, differing_metrics
 from sessionflow.operators.metrics import SESSION_SUMS, daily_from_sums
-from sessionflow.operators.sessions import session_rollup, sessionize
+from sessionflow.operators.sessions import STAGE_COLUMNS, sessionize
 
 HISTORY_COLUMNS = schemas.DAILY_HISTORY.names
 
@@ -43,26 +44,56 @@ def _signed(since: str, until: str) -> Column:
     return F.inline(F.filter(ends, lambda e: e["run"].isNotNull()))
 
 
+def _life(events: str) -> Column:
+    """The user, first run and end of events that are told apart by these three."""
+    return F.inline(F.array(F.from_json(events, "user_id string, since string, until string")))
+
+
+def _numbered(parts: DataFrame, keys: list[str], gap_seconds: int, name: str) -> DataFrame:
+    """Number, as ``name``, the series of parts (``start`` to ``end``) without a gap between them."""
+    by_time = Window.partitionBy(*keys).orderBy("start", "end")
+    last = F.max("end").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    apart = last.isNull() | (F.unix_seconds("start") - F.unix_seconds(last) > gap_seconds)
+    numbered = parts.withColumn("_new", apart.cast("int"))
+    return numbered.withColumn(name, F.sum("_new").over(by_time.rowsBetween(Window.unboundedPreceding, 0))).drop("_new")
+
+
 def metrics_history(raw: DataFrame, run: str = "landing_dt", gap_seconds: int = DEFAULT_GAP_SECONDS, materialize=None) -> DataFrame:
     """All versions of all dates over the runs named by the column ``run``, in text order.
 
     ``materialize(df, name)`` may store and reread tables that are used several times."""
     keep = materialize or (lambda df, name: df)
-    visits = sessionize(kept_copies(raw, run), gap_seconds).withColumnRenamed("derived_session_key", "visit")
-    visits = keep(visits.select("event_id", "user_id", "event_type", "page_url", "event_ts", "since", "until", "visit"), "visits")
-
-    changes = visits.select("visit", F.explode(F.array("since", "until")).alias("run")).dropna().distinct()
-    changes = changes.withColumn("next", F.lead("run").over(Window.partitionBy("visit").orderBy("run")))
+    # Events that appear and vanish in the same runs are cut into sessions once, as parts.
+    together = F.to_json(F.struct("user_id", "since", "until"))
+    events = keep(kept_copies(raw, run).select("event_id", together.alias("user_id"), "event_type", "page_url", "event_ts"), "copies")
+    stages = {name: F.max((F.col("event_type") == kind).cast("int")).alias(name) for kind, name in STAGE_COLUMNS.items()}
+    pages = sessionize(events, gap_seconds).groupBy("user_id", "session_num", "page_url", event_date("event_ts").alias("dt"))
+    pages = keep(pages.agg(F.min("event_ts").alias("start"), F.max("event_ts").alias("end"), *stages.values()), "pages")
+    flags = [F.max(name).alias(name) for name in stages]
+    parts = pages.groupBy(F.col("user_id").alias("events"), "session_num").agg(F.min("start").alias("start"), F.max("end").alias("end"), *flags)
+    parts = parts.select("*", _life("events"))
+    parts = keep(_numbered(parts, ["user_id"], gap_seconds, "visit"), "parts")
+
+    changes = parts.select("user_id", "visit", F.explode(F.array("since", "until")).alias("run")).dropna().distinct()
+    changes = changes.withColumn("next", F.lead("run").over(Window.partitionBy("user_id", "visit").orderBy("run")))
     current = (F.col("since") <= F.col("run")) & (F.col("until").isNull() | (F.col("until") > F.col("run")))
-    # The sessionizer takes each visit in each run for a user of its own.
-    state = F.to_json(F.struct("visit", "run", "next"))
-    states = visits.join(changes, "visit").where(current).select("event_id", state.alias("user_id"), "event_type", "page_url", "event_ts")
-    sessions = session_rollup(sessionize(states, gap_seconds), with_stages=True)
-    runs = F.from_json("user_id", "run string, next string")
-    signed = sessions.withColumns({"_run": runs["run"], "_next": runs["next"]}).select("*", _signed("_run", "_next"))
+    states = parts.join(changes, ["user_id", "visit"]).where(current)
+    states = keep(_numbered(states, ["user_id", "visit", "run"], gap_seconds, "session"), "states")
+    session = ["user_id", "visit", "run", "session"]
+    seen = pages.where("page_url IS NOT NULL").select(F.col("user_id").alias("events"), "session_num", "page_url").distinct()
+    viewed = states.select(*session, "events", "session_num").join(seen, ["events", "session_num"]).select(*session, "page_url").distinct()
+    viewed = viewed.groupBy(session).agg(F.count(F.lit(1)).alias("pages_viewed"))
+    sessions = states.groupBy(*session, "next").agg(F.min("start").alias("start"), F.max("end").alias("end"), *flags).join(viewed, session, "left")
+    sessions = sessions.withColumns(
+        {
+            "dt": event_date("start"), "duration_seconds": session_duration("start", "end"),
+            "pages_viewed": F.coalesce("pages_viewed", F.lit(0)), "converted": F.col(STAGE_COLUMNS["purchase"]),
+        }
+    )
+    signed = sessions.withColumnsRenamed({"run": "_run", "next": "_next"}).select("*", _signed("_run", "_next"))
     session_sums = signed.groupBy("dt", "run").agg(*[F.sum(F.expr(expr) * F.col("sign")).alias(name) for name, expr in SESSION_SUMS.items()])
 
-    days = visits.select("user_id", event_date("event_ts").alias("dt"), _signed("since", "until"))
+    days = pages.select("user_id", "dt").distinct().select("dt", _life("user_id")).select("user_id", "dt", _signed("since", "until"))
     days = days.groupBy("user_id", "dt", "run").agg(F.sum("sign").alias("events"))
     by_run = Window.partitionBy("user_id", "dt").orderBy("run")
     active = (F.sum("events").over(by_run) > 0).cast("int")
