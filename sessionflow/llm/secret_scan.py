@@ -110,10 +110,9 @@ def weak_label(finding: Column) -> Column:
     return F.when(value.rlike(KNOWN_SECRET), 1).when(value.rlike(KNOWN_HARMLESS), 0).when(before.rlike(HARMLESS_NAME), 0).when(named, 1)
 
 
-def common_words(docs: DataFrame, text: str, rows: int = 2000) -> list[str]:
-    """Up to ``DICTIONARY_WORDS`` frequent words of four letters and more, from a sample of about ``rows`` texts."""
-    sample = docs.select(text).sample(min(1.0, rows / max(docs.count(), 1)), seed=7)
-    words = sample.select(F.explode(F.regexp_extract_all(F.lower(text), F.lit("[a-z]{4,}"), F.lit(0))).alias("word"))
+def common_words(docs: DataFrame, text: str) -> list[str]:
+    """The ``DICTIONARY_WORDS`` most frequent words of four letters and more in all texts."""
+    words = docs.select(F.explode(F.regexp_extract_all(F.lower(text), F.lit("[a-z]{4,}"), F.lit(0))).alias("word"))
     top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS)
     return sorted((r["word"] for r in top.collect()), key=lambda w: (-len(w), w))
 

@@ -302,3 +302,10 @@ def test_passage_across_stretches_of_the_index(spark):
     bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
     found = decontamination.contamination(table(spark, texts), bench).collect()
     assert len(found) == len(texts) and {(r["n_hit"], r["n_items"]) for r in found} == {(12, 1)}
+
+
+def test_common_words_are_counted_in_all_texts(spark):
+    # Made-up words: the first 300 occur 21 times each, the other 100 only 20 times.
+    words = ["q" + "".join("abcdefghij"[int(d)] for d in f"{i:03d}") for i in range(400)]
+    texts = table(spark, [w for i, w in enumerate(words) for _ in range(21 if i < 300 else 20)])
+    assert sorted(secret_scan.common_words(texts, "text")) == sorted(words[:300])
