@@ -9,10 +9,15 @@ that the allowed edits can reach, decides.
 
 Exact copies are settled first and take no further part.  In each group of equal
 sketches every text is compared with one leader, drawn anew for each sketch, so
-a group costs as many comparisons as it has texts.  Texts that their leader
-rejects are grouped again by what they do not share with it, so a passage common
-to many texts does not hide their near copies, until no group is left.  Links
-join into classes."""
+a group costs as many comparisons as it has texts.  If a leader rejects a text,
+all texts it was compared with are grouped again by what they do not share with
+it, until no group is left: a passage common to many texts does not hide their
+near copies, and a text unlike the leader still meets those between the two.
+Links join into classes.
+
+Short runs and many sketches find pairs down to the threshold: with a fifth of
+the words replaced, scattered over the text, half of the runs of three words are
+left, but only a third of those of five."""
 
 from __future__ import annotations
 
@@ -28,10 +33,11 @@ from sessionflow.llm.storage import stored
 from sessionflow.llm.words import Texts, chunks, mix
 from sessionflow.operators.graphs import connected_components
 
-SHINGLE = 5
+SHINGLE = 3
 SIMILARITY = 0.8  # of the words of the longer text, those the alignment leaves unedited
-TAKEN = 3
-SKETCHES = 16
+TAKEN = 2
+SKETCHES = 48
+DRAWS = 4  # different leaders that texts alike in all sketches are compared with
 
 
 def sketch(t: Texts) -> np.ndarray:
@@ -55,19 +61,18 @@ def sketch(t: Texts) -> np.ndarray:
     number[order] = np.arange(len(h)) - np.repeat(first, np.diff(np.append(first, len(h))))
     labelled = mix(h + number * np.uint64(0x9E3779B97F4A7C15))
     texts, starts, sizes = np.unique(of, return_index=True, return_counts=True)
-    for s in range(SKETCHES):
-        value = mix(labelled ^ np.uint64((s + 1) * 0xD1B54A32D192ED03 & (1 << 64) - 1))
+    # The labels are mixed already, so an odd factor is enough to order them anew.
+    for s, factor in enumerate(mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)):
+        value = labelled * factor
         taken = np.zeros(len(h), bool)
         for _ in range(TAKEN):
             hit = value == np.repeat(np.minimum.reduceat(value, starts), sizes)
             taken |= hit
             value[hit] = np.uint64((1 << 64) - 1)
         chosen = np.flatnonzero(taken)
-        total = np.zeros(len(texts), np.uint64)
         begin = np.searchsorted(chosen, starts)
         place = (np.arange(len(chosen)) - np.repeat(begin, np.diff(np.append(begin, len(chosen))))).astype(np.uint64)
-        np.add.at(total, np.searchsorted(texts, of[chosen]), mix(labelled[chosen] + place))
-        out[texts, s] = total
+        out[texts, s] = np.add.reduceat(mix(labelled[chosen] + place), begin)
     return out
 
 
@@ -114,6 +119,24 @@ def edit_distance(a: np.ndarray, b: np.ndarray, most: int) -> int | None:
     return None
 
 
+def anchored_edits(a: np.ndarray, b: np.ndarray) -> int:
+    """Edits of one alignment, for near copies seldom many more than needed.  Words
+    found once in each text and in the same order are anchors; the words after an
+    anchor are compared one by one up to the next."""
+    (x, at_x, n_x), (y, at_y, n_y) = (np.unique(t, return_index=True, return_counts=True) for t in (a, b))
+    _, i, j = np.intersect1d(x[n_x == 1], y[n_y == 1], assume_unique=True, return_indices=True)
+    i, j = at_x[n_x == 1][i], at_y[n_y == 1][j]
+    order = np.argsort(i)
+    i, j = i[order], j[order]
+    kept = (j == np.maximum.accumulate(j)) & (j == np.minimum.accumulate(j[::-1])[::-1])
+    i, j = np.concatenate([[-1], i[kept], [len(a)]]), np.concatenate([[-1], j[kept], [len(b)]])
+    part = np.repeat(np.arange(len(i) - 1), np.diff(i))[1:]
+    facing = np.arange(len(a)) + (j - i)[part]
+    inside = facing < j[part + 1]
+    equal = np.count_nonzero(a[inside] == b[facing[inside]])
+    return int(np.maximum(np.diff(i), np.diff(j)).sum()) - 1 - equal
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     """Per document: two hashes of its text, its sketches and its word hashes."""
 
@@ -147,7 +170,8 @@ def _similar(pairs: DataFrame) -> DataFrame:
             similar = []
             for x, y in zip(batch.column(2), batch.column(3), strict=True):
                 a, b = np.frombuffer(x.as_py(), np.uint32), np.frombuffer(y.as_py(), np.uint32)
-                similar.append(edit_distance(a, b, int((1 - SIMILARITY) * max(len(a), len(b)) + 1e-9)) is not None)
+                most = int((1 - SIMILARITY) * max(len(a), len(b)) + 1e-9)
+                similar.append(anchored_edits(a, b) <= most or edit_distance(a, b, most) is not None)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(similar, pa.bool_())], ["src", "dst", "similar"])
 
     return pairs.mapInArrow(run, "src long, dst long, similar boolean")
@@ -164,8 +188,8 @@ def word_runs(words: np.ndarray) -> np.ndarray:
     return h[runs(h)]
 
 
-def _apart(rejected: DataFrame) -> DataFrame:
-    """Per rejected text, the runs that it shares with none of its leaders so far
+def _apart(compared: DataFrame) -> DataFrame:
+    """Per text, the runs that it shares with none of its leaders so far
     (``rest``) and sketches of them, of one run each as there may be few."""
     seeds = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64))
 
@@ -181,12 +205,12 @@ def _apart(rejected: DataFrame) -> DataFrame:
                     rows.append({"doc": row["doc"], "sketches": sketches, "rest": rest.tobytes()})
             yield pa.RecordBatch.from_pylist(rows, pa.schema([("doc", pa.int64()), ("sketches", pa.list_(pa.int64())), ("rest", pa.binary())]))
 
-    return rejected.select("doc", "words", "rest", "leaders").mapInArrow(run, "doc long, sketches array<long>, rest binary")
+    return compared.select("doc", "words", "rest", "leaders").mapInArrow(run, "doc long, sketches array<long>, rest binary")
 
 
 def _links(alone: DataFrame) -> DataFrame:
     """Pairs of similar texts that join each class.  A text takes part once in
-    each round, however many leaders have rejected it."""
+    each round, however many leaders it was compared with."""
     words = alone.select("doc", "words")
     groups = alone.select("doc", "sketches", F.lit(None).cast("binary").alias("rest"))
     links = None
@@ -194,7 +218,7 @@ def _links(alone: DataFrame) -> DataFrame:
         sketched = groups.select("doc", F.posexplode("sketches").alias("number", "sketch"))
         group = ["number", "sketch"]
         leader = sketched.groupBy(group).agg(
-            F.min(F.struct(F.xxhash64("doc", "number").alias("draw"), "doc")).alias("leader"), F.count(F.lit(1)).alias("n")
+            F.min(F.struct(F.xxhash64("doc", F.col("number") % DRAWS).alias("draw"), "doc")).alias("leader"), F.count(F.lit(1)).alias("n")
         )
         led = sketched.join(leader.where("n > 1").select(*group, F.col("leader.doc").alias("other"), "n"), group).where("doc != other")
         # In a group of two nobody is left to compare with.
@@ -208,9 +232,12 @@ def _links(alone: DataFrame) -> DataFrame:
         judged = stored(_similar(both), "compared")
         found = judged.where("similar").select("src", "dst")
         links = found if links is None else links.unionByName(found)
-        rejected = led.where("others").select("doc", "other", *ends).join(judged.where("not similar"), ["src", "dst"])
-        leaders = rejected.join(words.toDF("other", "leader"), "other").groupBy("doc").agg(F.collect_list("leader").alias("leaders"))
-        groups = stored(_apart(leaders.join(groups.select("doc", "rest"), "doc").join(words, "doc")), "rejected")
+        compared = led.where("others").select("doc", "other", *ends)
+        # Texts that the leader accepts go on too: they may be near copies of those it rejects.
+        split = compared.join(judged.where("not similar"), ["src", "dst"]).select("other").distinct()
+        leaders = compared.join(split, "other").join(words.toDF("other", "leader"), "other")
+        leaders = leaders.groupBy("doc").agg(F.collect_list("leader").alias("leaders"))
+        groups = stored(_apart(leaders.join(groups.select("doc", "rest"), "doc").join(words, "doc")), "apart")
     return links
 
 

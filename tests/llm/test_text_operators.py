@@ -81,6 +81,23 @@ def test_near_copies_among_texts_with_a_common_passage(spark):
     assert got == {at[k]: min(at[k], at[k ^ 1]) for k in range(300)}
 
 
+def test_near_copies_close_to_the_threshold(spark):
+    rng = random.Random(8)
+    pairs = []
+    for i in range(60):
+        own = [f"w{i}x{k}" for k in range(100)]
+        replaced = set(rng.sample(range(100), 18))
+        pairs += [" ".join(own), " ".join(f"new{i}x{k}" if k in replaced else w for k, w in enumerate(own))]
+    # A chain: each text is a near copy of the next, but not of the one after it.
+    chain = [[f"c{k}" for k in range(100)]]
+    for i in range(30):
+        replaced = set(rng.sample(range(100), 15))
+        chain.append([f"c{i}x{k}" if k in replaced else w for k, w in enumerate(chain[-1])])
+    docs = table(spark, pairs + [" ".join(t) for t in chain])
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert got == {k: k - k % 2 if k < 120 else 120 for k in range(120 + len(chain))}
+
+
 def test_edit_distance_matches_full_table():
     rng = random.Random(3)
     for _ in range(300):
@@ -94,6 +111,8 @@ def test_edit_distance_matches_full_table():
         most = rng.randrange(13)
         found = near_duplicates.edit_distance(np.array(a, np.uint32), np.array(b, np.uint32), most)
         assert found == (row[-1] if row[-1] <= most else None)
+        if a and b:
+            assert row[-1] <= near_duplicates.anchored_edits(np.array(a, np.uint32), np.array(b, np.uint32)) <= len(a) + len(b)
 
 
 def test_contamination_matches_brute_force(spark, texts):
