@@ -1,6 +1,7 @@
 """The streaming cleaner's batch step and the stream sessionizer's merge."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -98,3 +99,18 @@ def test_daily_metrics_follow_late_events_and_survive_replays(spark, tmp_path):
         query.stop()
     got = sorted((r["dt"].day, r["daily_active_users"], r["total_sessions"]) for r in smetrics.read_daily_metrics(spark, root).collect())
     assert got == [(9, 1, 1), (10, 2, 1)]
+
+
+def test_file_marks_over_ranges_of_files(spark):
+    rng = random.Random(2)
+    start = dt.datetime(2025, 3, 10)
+    rows = [(f"raw/f{rng.randrange(60):02d}", start + dt.timedelta(seconds=rng.randrange(10**5))) for _ in range(300)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        times = sclean.file_times(spark.createDataFrame(rows, "landing_file string, event_ts timestamp"))
+        got = {r["landing_file"]: r["mark"] for r in sclean.file_marks(times, F.lit(start)).collect()}
+        sizes = [r["count"] for r in times.groupBy("range").count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(sizes) > 1 and max(sizes) < len(got)
+    assert got == {f: max([start] + [t for g, t in rows if g < f]) for f, _ in rows}
