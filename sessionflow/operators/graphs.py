@@ -36,6 +36,8 @@ def page_rank(
     rank evenly over all nodes.  Iterates from 1/N until a round changes the
     ranks by less than ``tol`` in total."""
     work_root(spark)
+    # Nodes, weights and edges all come from the transitions: count these once.
+    transitions = _checkpointed(transitions.select("from_path", "to_path", "transitions"))
     edges = transitions.where(F.col("from_path") != F.col("to_path")).select(
         F.col("from_path").alias("src"), F.col("to_path").alias("dst"), F.col("transitions").cast("double").alias("w")
     )

@@ -96,6 +96,19 @@ def test_page_rank_matches_power_iteration(spark, data_dir):
     assert all(abs(got[p] - pr[idx[p]]) < 1e-8 for p in nodes)
 
 
+def test_page_rank_counts_transitions_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def passed(path):
+        read.add(1)
+        return path
+
+    rows = spark.createDataFrame([("/a", "/b", 3), ("/b", "/a", 1), ("/b", "/c", 1)], "src string, to_path string, transitions long")
+    counted = rows.select(F.udf(passed)("src").alias("from_path"), "to_path", "transitions").repartition("from_path")
+    assert abs(sum(r["score"] for r in graphs.page_rank(spark, counted, tol=1e-3).collect()) - 1) < 1e-6
+    assert read.value == 3
+
+
 def test_approx_weekly_users_within_five_percent(spark, data_dir):
     from sessionflow.operators import activity
 
