@@ -3,13 +3,14 @@
 import contextlib
 import datetime as dt
 import io
+import itertools
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sessionflow import schemas
-from sessionflow.operators import cleaning, metrics, sessions
+from sessionflow.operators import activity, cleaning, metrics, sessions
 from sessionflow.plans import reports
 
 
@@ -46,6 +47,32 @@ def test_sessionize_event_windows_are_bucketed(spark, data_dir):
         assert spec.split(",")[1].strip().startswith("_bucket")
 
 
+def test_dashboard_cube_counts_without_repeating_users_or_sessions(spark):
+    """Ids are not copied for each combination, and each counts once in it."""
+    rows = [
+        (dt.date(2025, 3, day), kind, user, f"{user}_{session}", page)
+        for day, kind, user, session, page in [
+            (3, "click", "u", 1, "/a"), (3, "click", "u", 1, "/a?x=1"), (3, "click", "u", 1, "/b"), (4, "click", "u", 1, "/a"),
+            (4, "purchase", "u", 2, "/b"), (3, "purchase", "v", 1, None), (4, "click", "v", 1, "/b"), (4, "click", "v", 2, "/b"),
+        ]
+    ]
+    events = spark.createDataFrame(rows, "dt date, event_type string, user_id string, derived_session_key string, page_url string")
+    site = spark.createDataFrame([("/a", "tea"), ("/b", "cups")], "page_url string, category string")
+    cube = activity.dashboard_cube(events, site)
+
+    want = {}
+    for day, kind, user, session, page in rows:
+        category = {"/a": "tea", "/b": "cups"}.get((page or "").split("?")[0], "(none)")
+        for key in itertools.product((day, None), (kind, None), (category, None)):
+            want.setdefault(key, []).append((user, session))
+    want = {(*k, len(v), len({u for u, _ in v}), len({s for _, s in v})) for k, v in want.items()}
+    assert {tuple(r) for r in cube.collect()} == want
+
+    expands = _plan(cube).split(") Expand\n")[1:]
+    assert expands
+    assert not any("user_id" in e.split("\n\n")[0] or "derived_session_key" in e.split("\n\n")[0] for e in expands)
+
+
 # Small made-up event sets: three users, ids that repeat, times within a day.
 EVENT = st.tuples(
     st.sampled_from(["e1", "e2", "e3", "e4", "e5", "e6", None]),
