@@ -114,3 +114,19 @@ def test_file_marks_over_ranges_of_files(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(sizes) > 1 and max(sizes) < len(got)
     assert got == {f: max([start] + [t for g, t in rows if g < f]) for f, _ in rows}
+
+
+def test_window_counts_of_several_dates_are_written_by_several_tasks(spark, tmp_path):
+    from sessionflow.streaming import views
+
+    # Made-up page views, some in the first five minutes of an hour or a day.
+    times = [f"2024-01-0{d} {t}" for d in range(1, 7) for t in ("00:02:00", "09:59:59", "10:04:00", "10:06:00")]
+    rows = [(str(i), "u", "s", "page_view", "/a?x=1", t) for i, t in enumerate(times)]
+    events = spark.createDataFrame(rows, "event_id string, user_id string, session_id string, event_type string, page_url string, timestamp string")
+    events = events.selectExpr("*", "timestamp(timestamp) AS event_ts", "to_date(timestamp) AS dt", "substr(timestamp, 12, 2) AS hour")
+    silver, result = str(tmp_path / "silver"), str(tmp_path / "result")
+    events.write.partitionBy("dt", "hour").parquet(silver + "/batch_id=0")
+    views.refresh_hours(spark, events, silver, result, "page_view_windows")
+    expected = views.page_view_windows_view(events).drop("dt", "hour")
+    assert sorted(map(tuple, views.read_view(spark, result, "page_view_windows").collect())) == sorted(map(tuple, expected.collect()))
+    assert len({f.split("/part-")[1][:5] for f in spark.read.parquet(result).inputFiles()}) > 1
